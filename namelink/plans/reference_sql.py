@@ -166,3 +166,225 @@ OWNER_PARTIES_SQL = with_links(
     "SELECT source_file, record_number, role, last_name, first_name, mid_name FROM owner_party"
 )
 LINK_SCORED_SQL = with_links("SELECT * FROM link_scored")
+
+# --- reports over the scored links -------------------------------------------
+
+MATCH_FUNNEL_SQL = with_links("""
+SELECT source_file, sellerORowner,
+       count(DISTINCT obs_manager) AS managers_last,
+       count(DISTINCT CASE WHEN Scoring <= 2 THEN obs_manager END) AS managers_last_first,
+       count(DISTINCT CASE WHEN Scoring = 1 THEN obs_manager END) AS managers_full
+FROM link_scored GROUP BY source_file, sellerORowner""")
+
+SCORE_HISTOGRAM_SQL = with_links("""
+SELECT source_file, Scoring, count(*) AS link_rows FROM link_scored
+WHERE sellerORowner = 'owner2' GROUP BY source_file, Scoring""")
+
+LINK_COVERAGE_SQL = with_links("""
+SELECT source_file, count(DISTINCT obs_manager) AS managers, count(DISTINCT record_number) AS records
+FROM link_scored GROUP BY source_file
+UNION ALL
+SELECT NULL, count(DISTINCT obs_manager), count(DISTINCT record_number) FROM link_scored""")
+
+MANAGERS_PER_TIER_SQL = with_links("""
+SELECT count(DISTINCT obs_manager) AS managers,
+       count(DISTINCT CASE WHEN Scoring = 1 THEN obs_manager END) AS tier1,
+       count(DISTINCT CASE WHEN Scoring = 2 THEN obs_manager END) AS tier2,
+       count(DISTINCT CASE WHEN Scoring = 3 THEN obs_manager END) AS tier3
+FROM link_scored""")
+
+MANAGERS_BY_FILE_AND_SCORE_SQL = with_links("""
+SELECT file_name, Scoring, count(DISTINCT obs_manager) AS Counts FROM link_scored
+WHERE file_name IS NOT NULL AND Scoring IS NOT NULL AND obs_manager IS NOT NULL
+GROUP BY file_name, Scoring""")
+
+MANAGERS_BY_SCORE_SQL = with_links("""
+SELECT Scoring, count(DISTINCT obs_manager) AS Counts FROM link_scored
+WHERE Scoring IS NOT NULL AND obs_manager IS NOT NULL GROUP BY Scoring""")
+
+LINKS_WITH_GROUP_COUNT_SQL = with_links("""
+SELECT obs_manager, Scoring, file_name,
+       count(obs_manager) OVER (PARTITION BY file_name, Scoring) AS Counts
+FROM (SELECT DISTINCT obs_manager, Scoring, file_name FROM link_scored)""")
+
+NUMBERED_LINKS_SQL = with_links("""
+SELECT obs_manager, record_number, sellerORowner, source_file, Scoring,
+       row_number() OVER (PARTITION BY source_file ORDER BY obs_manager, record_number, sellerORowner) - 1
+         AS row_index
+FROM link_scored""")
+
+SORTED_LINKS_SQL = with_links("""
+SELECT source_file, obs_manager, record_number, sellerORowner, Scoring, managername, total_name, file_name
+FROM link_scored ORDER BY source_file, obs_manager NULLS LAST, record_number, sellerORowner""")
+
+MANAGER_BEST_SCORE_SQL = with_links("""
+SELECT obs_manager, min(Scoring) AS best_score, count(*) AS links,
+       count(DISTINCT (source_file, record_number)) AS records,
+       count(*) FILTER (WHERE sellerORowner = 'seller') AS seller_links,
+       count(*) FILTER (WHERE sellerORowner IN ('owner1', 'owner2')) AS owner_links
+FROM link_scored GROUP BY obs_manager""")
+
+SCORE_BY_ROLE_COUNTS_SQL = with_links("""
+SELECT sellerORowner, Scoring, count(*) AS link_rows, count(DISTINCT obs_manager) AS managers,
+       count(DISTINCT (source_file, record_number)) AS records
+FROM link_scored GROUP BY sellerORowner, Scoring""")
+
+AMBIGUOUS_RECORDS_SQL = with_links("""
+SELECT source_file, record_number, sellerORowner, CAST(count(DISTINCT obs_manager) AS INTEGER) AS managers,
+       list_sort(list(DISTINCT obs_manager)) AS obs_managers
+FROM link_scored WHERE Scoring = 1
+GROUP BY source_file, record_number, sellerORowner HAVING count(DISTINCT obs_manager) >= 2""")
+
+MATCHED_NAME_PAIRS_SQL = with_links("""
+SELECT DISTINCT managername, total_name FROM link_scored
+WHERE sellerORowner = 'seller' AND Scoring <= 2""")
+
+FIRST_LAST_MATCHES_SQL = with_links("""
+SELECT * EXCLUDE (lastname_only, fund_state) FROM link_scored WHERE Scoring IN (1, 2)""")
+
+MANAGERS_WITHOUT_LINKS_SQL = with_links("""
+SELECT obs_manager, managername, managerlastname,
+       CASE WHEN managerlastname = '' THEN 'blank_surname' ELSE 'no_surname_match' END AS reason
+FROM roster_parsed WHERE obs_manager NOT IN (SELECT obs_manager FROM link_scored)""")
+
+_CANDIDATE_VOLUME = """
+SELECT p.surname, p.party_rows, r.roster_rows, p.party_rows * r.roster_rows AS candidate_pairs
+FROM (SELECT last_name AS surname, count(*) AS party_rows FROM (
+        SELECT last_name FROM seller_party UNION ALL SELECT last_name FROM owner_party)
+      WHERE last_name IS NOT NULL AND last_name <> '' GROUP BY last_name) p
+JOIN (SELECT managerlastname AS surname, count(*) AS roster_rows FROM roster_parsed GROUP BY 1) r
+  ON p.surname = r.surname"""
+
+CANDIDATE_VOLUME_BY_SURNAME_SQL = with_links(_CANDIDATE_VOLUME)
+
+TOP_SURNAMES_BY_CANDIDATES_SQL = with_links(f"""
+SELECT CAST(row_number() OVER (ORDER BY candidate_pairs DESC, surname) AS INTEGER) AS rank,
+       surname, party_rows, roster_rows, candidate_pairs
+FROM ({_CANDIDATE_VOLUME}) ORDER BY candidate_pairs DESC, surname LIMIT 20""")
+
+FULL_NAME_MATCHES_SQL = with_links("""
+SELECT r.obs_manager, r.managername, d.record_number, d.source_file
+FROM roster_parsed r JOIN deeds_dedup d ON d.sellername1 = r.managername""")
+
+FULL_NAME_MATCHES_SELLER2_SQL = with_links("""
+SELECT r.obs_manager, r.managername, d.record_number, d.source_file
+FROM roster_parsed r JOIN deeds_dedup d ON d.sellername2 = r.managername""")
+
+ROSTER_DUPLICATE_NAMES_SQL = "WITH" + ROSTER_CTES + """
+SELECT managerfirstname, managermiddlename, managerlastname,
+       CAST(count(DISTINCT obs_manager) AS INTEGER) AS managers,
+       list_sort(list(DISTINCT obs_manager)) AS obs_managers
+FROM roster_parsed GROUP BY 1, 2, 3 HAVING count(DISTINCT obs_manager) >= 2"""
+
+COLLAPSE_RARE_VALUES_SQL = "WITH" + ROSTER_CTES + """
+SELECT obs_manager, fund_state,
+       CASE WHEN fund_state IS NULL THEN NULL
+            WHEN (SELECT count(*) FROM roster_distinct x WHERE x.fund_state = r.fund_state)
+                 > 0.5 * (SELECT count(fund_state) FROM roster_distinct) THEN fund_state
+            ELSE 'other' END AS fund_state_collapsed
+FROM roster_distinct r"""
+
+SECOND_SELLERS_SQL = with_links(f"""
+SELECT source_file, record_number, sellerlastname, sellerfirstname, total_name,
+       coalesce(CASE WHEN len(string_split(total_name, ' ')) > 2
+                     THEN {_strip("string_split(total_name, ' ')[3]")} END, '') AS mid_name,
+       sellername2
+FROM (SELECT *, split_part(sellername1, '&', 1) AS total_name FROM deeds_dedup)
+WHERE {_seller_keep(False)} AND sellername2 IS NOT NULL""")
+
+_REQUIRED = (
+    "record_number", "sellerlastname", "sellerfirstname", "sellername1", "sellername2", "owner1lastname_cl",
+    "owner1firstnamemi_cl", "owner2lastname", "owner2firstnamemi", "valid_longitude", "valid_latitude",
+    "valid_mailadd",
+)
+_REQUIRED_LIST = "[" + ", ".join(f"'{c}'" for c in _REQUIRED) + "]"
+
+QUARANTINE_CTE = f"""
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY arrived_at DESC, delivery_id DESC) AS rn
+    FROM shard_manifest) WHERE rn = 1),
+present AS (SELECT source_file, count(DISTINCT source_row) AS present_rows FROM deeds GROUP BY 1),
+checked AS (
+  SELECT l.source_file, l.declared_rows, coalesce(p.present_rows, 0) AS present_rows,
+         list_filter({_REQUIRED_LIST}, lambda c: NOT list_contains(l.column_names, c)) AS missing
+  FROM latest l LEFT JOIN present p ON p.source_file = l.source_file),
+quarantine AS (
+  SELECT source_file,
+         CASE WHEN len(missing) > 0 THEN 'missing_columns' ELSE 'row_count_mismatch' END AS reason,
+         CASE WHEN len(missing) > 0 THEN missing ELSE []::VARCHAR[] END AS missing_columns,
+         declared_rows, present_rows
+  FROM checked
+  WHERE len(missing) > 0 OR (declared_rows IS NOT NULL AND declared_rows <> present_rows))"""
+
+QUARANTINE_BAD_SHARDS_SQL = "WITH" + QUARANTINE_CTE + "\nSELECT * FROM quarantine"
+
+SHARD_ARRIVAL_LATENESS_SQL = """
+SELECT m.delivery_id, m.source_file, m.arrived_at,
+       EXISTS (SELECT 1 FROM shard_manifest o WHERE o.source_file = m.source_file
+               AND (o.arrived_at < m.arrived_at OR (o.arrived_at = m.arrived_at AND o.delivery_id < m.delivery_id)))
+         AS redelivery,
+       e.earliest IS NOT NULL AS late,
+       CASE WHEN e.earliest IS NOT NULL
+            THEN (epoch_us(m.arrived_at) - epoch_us(e.earliest)) / 86400e6 END AS days_behind
+FROM shard_manifest m
+LEFT JOIN LATERAL (SELECT min(o.arrived_at) AS earliest FROM shard_manifest o
+                   WHERE o.source_file > m.source_file AND o.arrived_at < m.arrived_at) e ON e.earliest IS NOT NULL"""
+
+SHARD_OVERLAP_SQL = with_links("""
+SELECT sellerlastname, sellerfirstname, sellername1, sellername2, owner1lastname, owner1firstnamemi,
+       owner2lastname, owner2firstnamemi,
+       CAST(count(DISTINCT source_file) AS INTEGER) AS file_count,
+       list_sort(list(DISTINCT source_file)) AS source_files
+FROM deeds_dedup
+GROUP BY ALL HAVING count(DISTINCT source_file) >= 2""")
+
+FILE_TAG_COLLISIONS_SQL = """
+SELECT file_name, CAST(count(*) AS INTEGER) AS file_count, list_sort(list(source_file)) AS source_files,
+       sum(rows) AS rows
+FROM (SELECT source_file, array_to_string(regexp_extract_all(source_file, '[0-9]+'), '_') AS file_name,
+             count(*) AS rows FROM deeds GROUP BY source_file)
+GROUP BY file_name HAVING count(*) >= 2"""
+
+_PROFILE_COLUMNS = (
+    "sellerlastname", "sellerfirstname", "sellername1", "sellername2", "owner1lastname_cl",
+    "owner1firstnamemi_cl", "owner2lastname", "owner2firstnamemi",
+)
+
+BLANK_VS_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT source_file, '{c}' AS column_name, count(*) AS rows,
+       count(*) FILTER (WHERE {c} IS NULL) AS nulls,
+       count(*) FILTER (WHERE {c} = '') AS blanks,
+       count(*) FILTER (WHERE {c} <> '' AND regexp_matches({c}, '^{_WS}|{_WS}$')) AS padded
+FROM deeds GROUP BY source_file"""
+    for c in _PROFILE_COLUMNS
+)
+
+SELLER_NAME_DISAGREEMENTS_SQL = with_links("""
+SELECT source_file, count(*) AS checked,
+       count(*) FILTER (WHERE sellerlastname <> split_part(sellername1, ' ', 1)) AS disagree
+FROM deeds_dedup
+WHERE sellerlastname IS NOT NULL AND sellerlastname <> '' AND sellername1 IS NOT NULL AND sellername1 <> ''
+GROUP BY source_file""")
+
+LINK_STRICT_SQL = (
+    LINK_CTES
+    + ","
+    + QUARANTINE_CTE
+    + ",\nlink_strict_all AS ("
+    + _LINK_SELECT.format(sellers="seller_party_strict")
+    + """)
+SELECT * EXCLUDE (Scoring) FROM link_strict_all
+WHERE Scoring = 1 AND source_file NOT IN (SELECT source_file FROM quarantine)"""
+)
+
+STAGE_ATTRITION_SQL = with_links("""
+SELECT 'roster' AS stage, count(*) AS rows, 4 AS columns FROM roster
+UNION ALL SELECT 'roster_distinct', count(*), 4 FROM roster_distinct
+UNION ALL SELECT 'roster_clean', count(*), 4 FROM roster_clean
+UNION ALL SELECT 'deeds', count(*), 14 FROM deeds
+UNION ALL SELECT 'deeds_dedup', count(*), 12 FROM deeds_dedup
+UNION ALL SELECT 'sellers', count(*), 7 FROM seller_party
+UNION ALL SELECT 'owner1', count(*), 6 FROM owner_party WHERE role = 'owner1'
+UNION ALL SELECT 'owner2', count(*), 6 FROM owner_party WHERE role = 'owner2'
+UNION ALL SELECT 'links', count(*), 16 FROM link_scored""")
