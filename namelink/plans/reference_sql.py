@@ -388,3 +388,160 @@ UNION ALL SELECT 'sellers', count(*), 7 FROM seller_party
 UNION ALL SELECT 'owner1', count(*), 6 FROM owner_party WHERE role = 'owner1'
 UNION ALL SELECT 'owner2', count(*), 6 FROM owner_party WHERE role = 'owner2'
 UNION ALL SELECT 'links', count(*), 16 FROM link_scored""")
+
+# --- vector matching ------------------------------------------------------------
+
+_TOKEN_RE = "[^" + _WS[1:-1] + "]+"
+
+_FLAGGED = f"""
+flagged AS (
+  SELECT obs_manager, managername, lastname_only FROM roster_distinct
+  WHERE managername IS NOT NULL AND NOT {_any('managername', (' LLC', ' TRUST ', ' MGMT'), 'ends_with')}),
+flagged_split AS (
+  SELECT *, position(' ' IN managername) > 0 AS has_space,
+         string_split(managername, ' ')[-1] AS tail
+  FROM flagged),
+flagged_head AS (
+  SELECT *, CASE WHEN has_space THEN left(managername, length(managername) - length(tail) - 1) END AS head
+  FROM flagged_split),
+flagged_parsed AS (
+  SELECT obs_manager, managername, lastname_only,
+    CASE WHEN lastname_only = 1 THEN ''
+         WHEN lastname_only = 0 AND NOT has_space THEN managername
+         WHEN lastname_only = 0 AND len(string_split(head, ' ')) > 1
+           THEN left(head, length(head) - length(string_split(head, ' ')[-1]) - 1)
+         WHEN lastname_only = 0 THEN head ELSE '' END AS managerfirstname,
+    CASE WHEN lastname_only = 1 AND has_space THEN head
+         WHEN lastname_only = 0 AND has_space AND len(string_split(head, ' ')) > 1
+           THEN string_split(head, ' ')[-1] ELSE '' END AS managermiddlename,
+    CASE WHEN lastname_only IN (0, 1) AND has_space THEN tail
+         WHEN lastname_only IN (0, 1) THEN managername ELSE '' END AS managerlastname
+  FROM flagged_head)"""
+
+_VOCAB = """
+vocab_dim AS (SELECT len(vector) AS dim FROM word_vectors GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
+vocab AS (
+  SELECT token, CAST(vector AS DOUBLE[]) AS vector, CAST((SELECT dim FROM vocab_dim) AS INTEGER) AS dim
+  FROM word_vectors
+  WHERE len(vector) = (SELECT dim FROM vocab_dim)
+    AND len(list_filter(vector, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0)"""
+
+
+def _embed(name: str, rows: str, key: str, text: str) -> str:
+    return f"""
+{name}_tok AS (
+  SELECT {key} AS k, unnest(regexp_extract_all(lower({text}), '{_TOKEN_RE}')) AS tok FROM {rows}),
+{name}_stat AS (
+  SELECT r.{key} AS k, count(t.tok) AS n, count(v.token) AS known
+  FROM {rows} r LEFT JOIN {name}_tok t ON t.k = r.{key} LEFT JOIN vocab v ON v.token = t.tok
+  GROUP BY r.{key}),
+{name}_sum AS (
+  SELECT k, list(s ORDER BY i) AS vector FROM (
+    SELECT t.k, g.i, sum(v.vector[g.i]) AS s
+    FROM {name}_tok t JOIN vocab v ON v.token = t.tok
+    CROSS JOIN (SELECT unnest(range(1, (SELECT dim FROM vocab_dim) + 1)) AS i) g
+    GROUP BY t.k, g.i) GROUP BY k),
+{name} AS (
+  SELECT r.*, CASE WHEN st.n = 0 OR st.known < st.n
+                   THEN list_transform(range((SELECT dim FROM vocab_dim)), lambda x: 0.0::DOUBLE)
+                   ELSE sm.vector END AS vector
+  FROM {rows} r JOIN {name}_stat st ON st.k = r.{key} LEFT JOIN {name}_sum sm ON sm.k = r.{key})"""
+
+
+_SELLER_ROWS = f"""
+seller_rows AS (
+  SELECT record_number, source_file, split_part(sellername1, '&', 1) AS name FROM (
+    SELECT DISTINCT record_number, source_file, sellername1, sellername2 FROM deeds)
+  WHERE NOT {_any('sellername1', ['COUNTY'], 'contains')}
+    AND NOT (sellername2 IS NULL AND {_any('sellername1', _SELLER_SUFFIX_SHORT, 'ends_with')})
+    AND sellername1 IS NOT NULL)"""
+
+VECTOR_CTES = (
+    LINK_CTES
+    + ","
+    + _FLAGGED
+    + ","
+    + _VOCAB
+    + ","
+    + _SELLER_ROWS
+    + ","
+    + _embed("seller_vec0", "seller_rows", "record_number", "name")
+    + ","
+    + _embed("roster_vec0", "flagged_parsed", "obs_manager", "managername")
+    + """,
+seller_vec AS (
+  SELECT record_number, source_file, name, vector,
+         CASE WHEN len(list_filter(vector, lambda x: x <> 0)) = 0 THEN 1 ELSE 0 END AS is_empty
+  FROM seller_vec0),
+roster_vec AS (
+  SELECT obs_manager, managername, vector,
+         CASE WHEN len(list_filter(vector, lambda x: x <> 0)) = 0 THEN 1 ELSE 0 END AS is_empty
+  FROM roster_vec0),
+cosine AS (
+  SELECT r.obs_manager, s.record_number,
+         1 - list_dot_product(r.vector, s.vector)
+             / (sqrt(list_dot_product(r.vector, r.vector)) * sqrt(list_dot_product(s.vector, s.vector)))
+           AS distance
+  FROM roster_vec r, seller_vec s WHERE r.is_empty = 0 AND s.is_empty = 0),
+cosine_pairs AS (SELECT * FROM cosine WHERE distance < 0.2),
+link_by_vector AS (
+  SELECT r.obs_manager, r.managername,
+         coalesce(list_sort(list(DISTINCT p.record_number) FILTER (WHERE p.record_number IS NOT NULL)),
+                  []::BIGINT[]) AS match_records
+  FROM roster_vec r LEFT JOIN cosine_pairs p ON p.obs_manager = r.obs_manager
+  WHERE r.is_empty = 0 GROUP BY r.obs_manager, r.managername)"""
+)
+
+
+def with_vectors(body: str) -> str:
+    return VECTOR_CTES + "\n" + body
+
+
+PARSE_FLAGGED_ROSTER_NAMES_SQL = "WITH" + ROSTER_CTES + "," + _FLAGGED + "\nSELECT * FROM flagged_parsed"
+LOAD_WORD_VECTORS_SQL = "WITH" + _VOCAB + "\nSELECT * FROM vocab"
+ROSTER_NAME_VECTORS_SQL = with_vectors("SELECT * FROM roster_vec")
+SELLER_NAME_VECTORS_SQL = with_vectors("SELECT * FROM seller_vec")
+COSINE_PAIRS_SQL = with_vectors("SELECT * FROM cosine_pairs")
+LINK_BY_VECTOR_SQL = with_vectors("""
+SELECT obs_manager, managername, match_records, CAST(len(match_records) AS INTEGER) AS match_count,
+       CASE len(match_records) WHEN 0 THEN 'no_match' WHEN 1 THEN 'single' ELSE 'multiple' END AS status
+FROM link_by_vector""")
+VECTOR_MATCH_STATUS_COUNTS_SQL = with_vectors("""
+SELECT count(*) AS embedded_managers,
+       count(*) FILTER (WHERE len(match_records) > 1) AS multiple,
+       count(*) FILTER (WHERE len(match_records) >= 1) AS matched,
+       count(*) FILTER (WHERE len(match_records) = 0) AS unmatched
+FROM link_by_vector""")
+COSINE_TO_PROBE_SQL = with_vectors("""
+SELECT c.obs_manager AS probe_obs_manager, c.record_number, c.distance FROM cosine c
+WHERE c.obs_manager = (SELECT min(obs_manager) FROM roster_vec WHERE is_empty = 0)""")
+FIRST_UNEMBEDDABLE_SELLERS_SQL = with_vectors("""
+SELECT record_number, source_file, name FROM seller_vec WHERE is_empty = 1 ORDER BY record_number LIMIT 5""")
+UNEMBEDDABLE_NAMES_SQL = with_vectors(f"""
+, empty_rows AS (
+  SELECT 'roster' AS side, obs_manager AS id, managername AS name FROM roster_vec WHERE is_empty = 1
+  UNION ALL
+  SELECT 'seller', record_number, name FROM seller_vec WHERE is_empty = 1),
+empty_tokens AS (
+  SELECT side, id, unnest(regexp_extract_all(lower(name), '{_TOKEN_RE}')) AS t FROM empty_rows),
+missing AS (
+  SELECT side, id, list_sort(list(DISTINCT t)) AS m FROM empty_tokens
+  WHERE t NOT IN (SELECT token FROM vocab) GROUP BY side, id)
+SELECT r.side, r.id, r.name, coalesce(m.m, []::VARCHAR[]) AS missing_tokens
+FROM empty_rows r LEFT JOIN missing m ON m.side = r.side AND m.id = r.id""")
+VOCABULARY_COVERAGE_SQL = with_vectors(f"""
+SELECT token, sum(r) AS roster_rows, sum(s) AS seller_rows,
+       token IN (SELECT token FROM vocab) AS in_vocabulary
+FROM (SELECT unnest(list_distinct(regexp_extract_all(lower(managername), '{_TOKEN_RE}'))) AS token,
+             1 AS r, 0 AS s FROM roster_vec
+      UNION ALL
+      SELECT unnest(list_distinct(regexp_extract_all(lower(name), '{_TOKEN_RE}'))), 0, 1 FROM seller_vec)
+GROUP BY token""")
+VECTOR_VS_SCORED_AGREEMENT_SQL = with_vectors("""
+SELECT coalesce(v.obs_manager, s.obs_manager) AS obs_manager,
+       coalesce(v.record_number, s.record_number) AS record_number,
+       v.obs_manager IS NOT NULL AS in_vector, s.best_score, v.distance
+FROM cosine_pairs v FULL OUTER JOIN (
+  SELECT obs_manager, record_number, CAST(min(Scoring) AS INTEGER) AS best_score FROM link_scored
+  WHERE sellerORowner = 'seller' GROUP BY 1, 2) s
+ON v.obs_manager = s.obs_manager AND v.record_number = s.record_number""")
