@@ -545,3 +545,10 @@ FROM cosine_pairs v FULL OUTER JOIN (
   SELECT obs_manager, record_number, CAST(min(Scoring) AS INTEGER) AS best_score FROM link_scored
   WHERE sellerORowner = 'seller' GROUP BY 1, 2) s
 ON v.obs_manager = s.obs_manager AND v.record_number = s.record_number""")
+
+MANAGER_RECORD_COMPONENTS_SQL = "WITH RECURSIVE" + LINK_CTES[len("WITH"):] + """,
+edges AS (SELECT DISTINCT obs_manager, source_file, record_number, sellerORowner FROM link_scored WHERE Scoring <= 2),
+adj AS (SELECT DISTINCT a.obs_manager AS x, b.obs_manager AS y
+        FROM edges a JOIN edges b USING (source_file, record_number, sellerORowner)),
+reach(x, y) AS (SELECT x, y FROM adj UNION SELECT r.x, a.y FROM reach r JOIN adj a ON a.x = r.y)
+SELECT x AS obs_manager, min(y) AS component_id, count(DISTINCT y) AS component_size FROM reach GROUP BY x"""

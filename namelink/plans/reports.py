@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from namelink.operators import link, parties, reports, shards
+from namelink.operators import graph, link, parties, reports, shards
 from namelink.plans import linkage
 from namelink.sources import tables
 
@@ -240,3 +240,8 @@ def stage_attrition(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def manager_record_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Managers grouped into components connected through first-and-last-name party matches."""
+    return graph.manager_record_components(_links(spark, tables_dir))
