@@ -233,7 +233,7 @@ def index_within_groups(df: DataFrame, group: str, order: list[str], name: str =
     return (
         local.join(offsets, [group, "_pid"])
         .withColumn(name, (F.col("_local") + F.col("_offset")).cast("bigint"))
-        .drop("_pid", "_local", "_offset")
+        .select(*df.columns, name)
     )
 
 
