@@ -88,23 +88,19 @@ def conform_deeds(deeds: DataFrame) -> DataFrame:
 def dedup_per_shard(conformed: DataFrame, keys: Iterable[str] = rules.NAME_COLUMNS) -> DataFrame:
     """Within each shard file keep the row with the smallest ``source_row`` per name combination.
 
-    Written as a grouped ``min`` over a struct led by ``source_row`` rather than a
-    ranking window: the hash aggregate combines map-side, so a name combination
-    repeated across a large share of the table is collapsed before the shuffle
-    instead of landing whole in one task.  Null keys group together; '' and null
-    stay different.
+    Written as a grouped ``min``/``min_by`` on ``source_row`` rather than a ranking
+    window: both are fixed-width hash aggregates that combine map-side, so a name
+    combination repeated across a large share of the table is collapsed before
+    the shuffle instead of landing whole in one task.  Null keys group together;
+    '' and null stay different.  Rows sharing a file's ``source_row`` are exact
+    copies, so the kept record number is unambiguous.
     """
     keys = list(keys)
-    first = F.min(F.struct("source_row", "record_number")).alias("_first")
     return (
         conformed.groupBy("source_file", *keys)
-        .agg(first)
-        .select(
-            F.col("_first.record_number").alias("record_number"),
-            *keys[4:],
-            *keys[:4],
-            "source_file",
-            F.col("_first.source_row").alias("source_row"),
+        .agg(
+            F.min_by("record_number", "source_row").alias("record_number"),
+            F.min("source_row").alias("source_row"),
         )
         .withColumn("file_name", digit_tag("source_file"))
         .select(*CONFORMED_COLUMNS)

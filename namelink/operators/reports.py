@@ -34,20 +34,36 @@ def score_histogram(links: DataFrame, role: str = "owner2") -> DataFrame:
     )
 
 
-def _distinct_count_with_total(links: DataFrame, value: str, alias: str) -> DataFrame:
-    per_file_keys = links.select("source_file", value).distinct()
-    per_file = per_file_keys.groupBy("source_file").agg(F.count(value).alias(alias))
-    total = per_file_keys.select(value).distinct().agg(F.count(value).alias(alias))
-    return per_file.unionByName(total.withColumn("source_file", F.lit(None).cast("string")))
-
-
 def link_coverage(links: DataFrame) -> DataFrame:
-    """Distinct managers and records per shard, plus a total row (source_file null)."""
-    managers = _distinct_count_with_total(links, "obs_manager", "managers")
-    records = _distinct_count_with_total(links, "record_number", "records")
-    return managers.join(records, managers["source_file"].eqNullSafe(records["source_file"])).select(
-        managers["source_file"], "managers", "records"
+    """Distinct managers and records per shard, plus a total row (source_file null).
+
+    The links are read once: each row yields a tagged manager key and record key,
+    reduced to distinct ``(source_file, kind, id)``.  Per-file counts and the
+    cross-file totals are both computed from that one distinct set.
+    """
+    keys = links.select(
+        "source_file",
+        F.inline(
+            F.array(
+                F.struct(F.lit("m").alias("kind"), F.col("obs_manager").alias("id")),
+                F.struct(F.lit("r").alias("kind"), F.col("record_number").alias("id")),
+            )
+        ),
+    ).distinct()
+    per_file = keys.groupBy("source_file").agg(
+        F.count(F.when(F.col("kind") == "m", F.col("id"))).alias("managers"),
+        F.count(F.when(F.col("kind") == "r", F.col("id"))).alias("records"),
+    )
+    totals = (
+        keys.select("kind", "id")
+        .distinct()
+        .agg(
+            F.count(F.when(F.col("kind") == "m", F.col("id"))).alias("managers"),
+            F.count(F.when(F.col("kind") == "r", F.col("id"))).alias("records"),
+        )
+        .select(F.lit(None).cast("string").alias("source_file"), "managers", "records")
     )
+    return per_file.unionByName(totals)
 
 
 def approx_link_coverage(links: DataFrame, lg_config_k: int = 14) -> DataFrame:
