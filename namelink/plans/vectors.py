@@ -7,6 +7,8 @@ cosine distance 0.2.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Word2Vec
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,3 +195,41 @@ def vector_vs_scored_agreement(spark: SparkSession, tables_dir: str) -> DataFram
         "best_score",
         "distance",
     )
+
+
+def train_name_token_vectors(
+    spark: SparkSession,
+    tables_dir: str,
+    dim: int = 50,
+    window: int = 3,
+    min_count: int = 1,
+    iterations: int = 1,
+    seed: int = 42,
+) -> DataFrame:
+    """Train token vectors on the names themselves, an alternative vocabulary for fuzzy matching.
+
+    Each embeddable seller name and each roster name is a sentence of lower-cased
+    tokens.  Spark ML's Word2Vec learns one vector per token occurring at least
+    ``min_count`` times; the result has the vocabulary table's shape
+    ``(token, vector, dim)`` plus the token's occurrence count, so it can replace
+    the pretrained vocabulary in the embedding jobs.
+    """
+    sellers = embeddable_sellers(tables.read_deeds(spark, tables_dir)).select(name_tokens("name").alias("tokens"))
+    roster = clean.parse_flagged_roster_names(tables.read_roster_table(spark, tables_dir)).select(
+        name_tokens("managername").alias("tokens")
+    )
+    sentences = sellers.unionByName(roster).filter(F.size("tokens") > 0)
+    partitions = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 2)
+    model = Word2Vec(
+        vectorSize=dim,
+        windowSize=window,
+        minCount=min_count,
+        maxIter=iterations,
+        seed=seed,
+        numPartitions=partitions,
+        inputCol="tokens",
+        outputCol="_v",
+    ).fit(sentences)
+    counts = sentences.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
+    vectors_ = model.getVectors().select(F.col("word").alias("token"), vector_to_array("vector").alias("vector"))
+    return vectors_.join(counts, "token").select("token", "vector", F.lit(dim).alias("dim"), "occurrences")

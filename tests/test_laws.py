@@ -165,3 +165,17 @@ def test_upsert_is_idempotent_and_replaces(spark, odd):
 
 def test_waves_never_repeat_a_shard():
     assert upsert.delivery_waves(["a", "b", "a", "c", "b"]) == [["a", "b"], ["a", "c", "b"]]
+
+
+def test_trained_token_vectors_cover_every_token(spark, odd):
+    trained = vectors.train_name_token_vectors(spark, odd, dim=16)
+    rows = trained.collect()
+    assert rows and all(len(r.vector) == 16 and r.dim == 16 and r.occurrences >= 1 for r in rows)
+    assert all(all(abs(x) < 1e6 for x in r.vector) for r in rows)
+    tokens = {r.token for r in rows}
+    roster_tokens = {
+        t for r in vectors.roster_name_vectors(spark, odd).select(F.explode(vectors.name_tokens("managername"))).collect() for t in r
+    }
+    assert roster_tokens <= tokens
+    names = spark.createDataFrame([(1, "x")], "id bigint, name string")
+    assert embed.embed_column(names, "name", trained.select("token", "vector"), 16).count() == 1
