@@ -552,3 +552,9 @@ adj AS (SELECT DISTINCT a.obs_manager AS x, b.obs_manager AS y
         FROM edges a JOIN edges b USING (source_file, record_number, sellerORowner)),
 reach(x, y) AS (SELECT x, y FROM adj UNION SELECT r.x, a.y FROM reach r JOIN adj a ON a.x = r.y)
 SELECT x AS obs_manager, min(y) AS component_id, count(DISTINCT y) AS component_size FROM reach GROUP BY x"""
+
+REJECTED_WORD_VECTORS_SQL = "WITH" + _VOCAB + """
+SELECT token, CASE WHEN len(vector) <> (SELECT dim FROM vocab_dim) THEN 'wrong_dimension' ELSE 'non_finite' END AS reason
+FROM word_vectors WHERE token NOT IN (SELECT token FROM vocab)"""
+
+MANAGERS_WITHOUT_VECTOR_SQL = with_vectors("SELECT obs_manager, managername FROM roster_vec WHERE is_empty = 1")
