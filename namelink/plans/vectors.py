@@ -63,22 +63,44 @@ def _embedded(df: DataFrame, key: str) -> DataFrame:
     return df.filter(F.col("is_empty") == 0).select(key, "vector")
 
 
+def _distinct_seller_names(sellers: DataFrame) -> DataFrame:
+    """One row per distinct embeddable seller name: equal texts have equal vectors."""
+    return sellers.filter(F.col("is_empty") == 0).groupBy("name").agg(F.first("vector").alias("vector"))
+
+
+def _expand_to_records(name_pairs: DataFrame, sellers: DataFrame) -> DataFrame:
+    records = sellers.filter(F.col("is_empty") == 0).select("name", "record_number")
+    return name_pairs.join(records, "name").select("obs_manager", "record_number", "distance")
+
+
 def cosine_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All manager-seller pairs within cosine distance 0.2, compared exhaustively."""
-    return embed.cosine_join(
+    """All manager-seller pairs within cosine distance 0.2, compared exhaustively.
+
+    Managers are compared with each distinct seller name once; the name pairs are
+    then expanded to every record carrying that name.
+    """
+    sellers = seller_name_vectors(spark, tables_dir)
+    names = _distinct_seller_names(sellers).select(F.col("name").alias("_name"), "vector")
+    pairs = embed.cosine_join(
         _embedded(roster_name_vectors(spark, tables_dir), "obs_manager"),
-        _embedded(seller_name_vectors(spark, tables_dir), "record_number"),
+        names,
         threshold=0.2,
-    )
+        right_key="_name",
+    ).withColumnRenamed("_name", "name")
+    return _expand_to_records(pairs, sellers)
 
 
 def cosine_pairs_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most pairs within cosine distance 0.2, found with LSH instead of all comparisons."""
-    return embed.cosine_join_lsh(
+    sellers = seller_name_vectors(spark, tables_dir)
+    pairs = embed.cosine_join_lsh(
         _embedded(roster_name_vectors(spark, tables_dir), "obs_manager"),
-        _embedded(seller_name_vectors(spark, tables_dir), "record_number"),
+        _distinct_seller_names(sellers),
+        left_key="obs_manager",
+        right_key="name",
         threshold=0.2,
     )
+    return _expand_to_records(pairs, sellers)
 
 
 def cosine_to_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
