@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namelink.functions.text import any_marker, before_first, name_tokens
-from namelink.functions.vectors import cosine_distance
+from namelink.functions.vectors import cosine_distance, is_zero
 from namelink.operators import clean, embed, rules
 from namelink.plans import linkage
 from namelink.sources import tables
@@ -36,15 +36,24 @@ def rejected_word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def embeddable_sellers(deeds: DataFrame) -> DataFrame:
-    """First sellers the vector matcher embeds: one row per record, organisations removed."""
+    """First sellers the vector matcher embeds: one row per record, organisations removed.
+
+    The filters look at one row only and rows sharing a record number are exact
+    copies, so rows are filtered and cut to ``(record_number, source_file, name)``
+    before the ``distinct``: the shuffle carries the short name only, and its
+    output is clustered on exactly the columns the embedding groups by.
+    """
     s1, s2 = F.col("sellername1"), F.col("sellername2")
-    rows = deeds.select("record_number", "source_file", "sellername1", "sellername2").distinct()
     keep = (
         ~any_marker(s1, [rules.GOVERNMENT_MARKER], "contains")
         & ~(s2.isNull() & any_marker(s1, rules.SOLE_ORG_SELLER_SUFFIXES_SHORT, "endswith"))
         & s1.isNotNull()
     )
-    return rows.filter(keep).select("record_number", "source_file", before_first("sellername1", "&").alias("name"))
+    return (
+        deeds.filter(keep)
+        .select("record_number", "source_file", before_first("sellername1", "&").alias("name"))
+        .distinct()
+    )
 
 
 def seller_name_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,21 +64,29 @@ def seller_name_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def roster_name_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     vocab, dim = vocabulary(spark, tables_dir)
-    roster = clean.parse_flagged_roster_names(tables.read_roster_table(spark, tables_dir))
-    return embed.embed_column(roster, "managername", vocab, dim).select("obs_manager", "managername", "vector", "is_empty")
+    roster = clean.parse_flagged_roster_names(tables.read_roster_table(spark, tables_dir)).select("obs_manager", "managername")
+    return embed.embed_column(roster, "managername", vocab, dim)
 
 
 def _embedded(df: DataFrame, key: str) -> DataFrame:
     return df.filter(F.col("is_empty") == 0).select(key, "vector")
 
 
-def _distinct_seller_names(sellers: DataFrame) -> DataFrame:
-    """One row per distinct embeddable seller name: equal texts have equal vectors."""
-    return sellers.filter(F.col("is_empty") == 0).groupBy("name").agg(F.first("vector").alias("vector"))
+def _seller_names(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Embeddable seller rows and their distinct names with non-zero vectors.
+
+    Equal texts have equal vectors, so each distinct name is embedded and
+    compared once however many records carry it.
+    """
+    vocab, dim = vocabulary(spark, tables_dir)
+    sellers = embeddable_sellers(tables.read_deeds(spark, tables_dir))
+    names = embed.embed_texts(sellers, "name", vocab, dim).filter(~is_zero("vector"))
+    return sellers, names.select(F.col("_text").alias("name"), "vector")
 
 
 def _expand_to_records(name_pairs: DataFrame, sellers: DataFrame) -> DataFrame:
-    records = sellers.filter(F.col("is_empty") == 0).select("name", "record_number")
+    """Name pairs to record pairs: every record whose name is the pair's name."""
+    records = sellers.select("name", "record_number")
     return name_pairs.join(records, "name").select("obs_manager", "record_number", "distance")
 
 
@@ -79,11 +96,10 @@ def cosine_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     Managers are compared with each distinct seller name once; the name pairs are
     then expanded to every record carrying that name.
     """
-    sellers = seller_name_vectors(spark, tables_dir)
-    names = _distinct_seller_names(sellers).select(F.col("name").alias("_name"), "vector")
+    sellers, names = _seller_names(spark, tables_dir)
     pairs = embed.cosine_join(
         _embedded(roster_name_vectors(spark, tables_dir), "obs_manager"),
-        names,
+        names.withColumnRenamed("name", "_name"),
         threshold=0.2,
         right_key="_name",
     ).withColumnRenamed("_name", "name")
@@ -92,10 +108,10 @@ def cosine_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cosine_pairs_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most pairs within cosine distance 0.2, found with LSH instead of all comparisons."""
-    sellers = seller_name_vectors(spark, tables_dir)
+    sellers, names = _seller_names(spark, tables_dir)
     pairs = embed.cosine_join_lsh(
         _embedded(roster_name_vectors(spark, tables_dir), "obs_manager"),
-        _distinct_seller_names(sellers),
+        names,
         left_key="obs_manager",
         right_key="name",
         threshold=0.2,
