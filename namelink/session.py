@@ -36,10 +36,17 @@ def build_session(master: str | None = None, app_name: str = "namelink", **conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a private one only when unset."""
+    """The session's shared checkpoint folder.
+
+    On a cluster it must be set (``spark.checkpoint.dir``), since executors on
+    other machines write there; a machine-local folder would be lost with its
+    machine.  Only a local-mode session without it gets a private folder.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="namelink-ckpt-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)

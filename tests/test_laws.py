@@ -157,14 +157,24 @@ def test_upsert_is_idempotent_and_replaces(spark, odd):
     deeds = tables.read_deeds(spark, odd)
     files = sorted(r[0] for r in deeds.select("source_file").distinct().collect())
     table = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "links")
-    upsert.apply_deliveries(spark, roster, deeds, files + files[:2], table)
+    upsert.apply_deliveries(spark, roster, deeds, _deliveries(spark, files + files[:2]), table)
     once = rows_of(upsert.read_table(spark, table))
-    upsert.apply_deliveries(spark, roster, deeds, files[1:2], table)
+    upsert.apply_deliveries(spark, roster, deeds, _deliveries(spark, files[1:2]), table)
     assert rows_of(upsert.read_table(spark, table)) == once == rows_of(linkage.link_scored_from(roster, deeds))
 
 
-def test_waves_never_repeat_a_shard():
-    assert upsert.delivery_waves(["a", "b", "a", "c", "b"]) == [["a", "b"], ["a", "c", "b"]]
+def _deliveries(spark, files):
+    """Deliveries of ``files`` in list order; equal arrival times are broken by delivery id."""
+    rows = [(f, i // 2, i) for i, f in enumerate(files)]
+    return spark.createDataFrame(rows, "source_file string, arrived_at bigint, delivery_id bigint")
+
+
+def test_rounds_never_repeat_a_shard_and_keep_each_shards_order(spark):
+    got = upsert.delivery_rounds(_deliveries(spark, ["a", "b", "a", "c", "b", "a"])).collect()
+    rounds = {}
+    for r in got:
+        rounds.setdefault(r["round"], []).append(r["source_file"])
+    assert {k: sorted(v) for k, v in rounds.items()} == {0: ["a", "b", "c"], 1: ["a", "b"], 2: ["a"]}
 
 
 def test_trained_token_vectors_cover_every_token(spark, odd):
