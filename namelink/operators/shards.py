@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from namelink.functions.text import digit_tag, has_edge_ws
 from namelink.operators import rules
+from namelink.session import checkpoint_root
 
 RAW_NAME_COLUMNS = (
     "sellerlastname",
@@ -64,18 +65,42 @@ def quarantine_bad_shards(manifest: DataFrame, deeds: DataFrame, required=rules.
     )
 
 
+def min_over_later(df: DataFrame, key: str, value: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the smallest ``value`` among rows whose ``key`` sorts after this row's key.
+
+    ``key`` must be unique.  Rows are range-partitioned on ``key``, so every row
+    of a partition sorts before every row of the next one.  Each partition takes
+    its own running minimum from the back; a table of one minimum per partition
+    (as many rows as partitions, not as rows) supplies the minimum of all later
+    partitions.  No task ever holds more than its range partition.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Materialised once: the partition ids must be the same for the rows and the per-partition minima.
+    ranged = df.repartitionByRange(n, key).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    within = Window.partitionBy("_pid").orderBy(F.desc(key)).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.min(value).over(within))
+    later_parts = Window.orderBy(F.desc("_pid")).rowsBetween(Window.unboundedPreceding, -1)
+    part_min = ranged.groupBy("_pid").agg(F.min(value).alias("_pmin")).select(
+        "_pid", F.min("_pmin").over(later_parts).alias("_later")
+    )
+    return local.join(F.broadcast(part_min), "_pid", "left").select(
+        *df.columns, F.least("_local", "_later").alias(name)
+    )
+
+
 def shard_arrival_lateness(manifest: DataFrame) -> DataFrame:
     """Per delivery: is it a re-delivery, and did a later-numbered file arrive before it?
 
     The "later-numbered files" test needs, for each file, the earliest arrival
-    among all files that sort after it: a suffix minimum over the per-file
-    earliest arrivals (one row per file), joined back to the deliveries.
+    among all files that sort after it: a minimum over later files of the
+    per-file earliest arrivals (one row per file), joined back to the deliveries.
     """
     by_file = Window.partitionBy("source_file").orderBy("arrived_at", "delivery_id")
     first_arrival = manifest.groupBy("source_file").agg(F.min("arrived_at").alias("first_at"))
-    after = Window.orderBy(F.desc("source_file")).rowsBetween(Window.unboundedPreceding, -1)
-    earliest_after = first_arrival.select(
-        "source_file", F.min("first_at").over(after).alias("earliest_after")
+    earliest_after = min_over_later(first_arrival, "source_file", "first_at", "earliest_after").select(
+        "source_file", "earliest_after"
     )
     late = F.coalesce(F.col("earliest_after") < F.col("arrived_at"), F.lit(False))
     seconds = F.unix_micros(F.col("arrived_at").cast("timestamp")) - F.unix_micros(F.col("earliest_after").cast("timestamp"))

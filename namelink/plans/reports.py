@@ -145,8 +145,9 @@ def roster_duplicate_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def collapse_rare_values_of(df: DataFrame, key: str, column: str, share: float = 0.5) -> DataFrame:
     """Replace values of ``column`` held by at most ``share`` of the non-null rows with 'other'."""
     counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    shares = counts.withColumn("_share", F.col("_n") / F.sum("_n").over(Window.partitionBy()))
-    kept = shares.filter(F.col("_share") > share).select(F.col(column).alias("_kept"))
+    # The total is one number; at most 1 / share values can exceed the share, so the kept set is bounded.
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    kept = counts.filter(F.col("_n") > F.lit(share) * F.lit(total)).select(F.col(column).alias("_kept"))
     return df.join(F.broadcast(kept), df[column] == kept["_kept"], "left").select(
         key,
         column,

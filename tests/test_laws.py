@@ -189,3 +189,18 @@ def test_trained_token_vectors_cover_every_token(spark, odd):
     assert roster_tokens <= tokens
     names = spark.createDataFrame([(1, "x")], "id bigint, name string")
     assert embed.embed_column(names, "name", trained.select("token", "vector"), 16).count() == 1
+
+
+def test_min_over_later_equals_brute_force(spark):
+    from namelink.operators import shards
+
+    # Made-up keys and values for the test, including null values and one-row partitions.
+    rows = [("f%02d" % i, None if i % 7 == 3 else (i * 37) % 23) for i in range(40)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    want = {}
+    for k, _ in rows:
+        later = [v for k2, v in rows if k2 > k and v is not None]
+        want[k] = min(later) if later else None
+    for parts in (1, 3, 40):
+        got = {r["k"]: r["m"] for r in shards.min_over_later(df, "k", "v", "m", partitions=parts).collect()}
+        assert got == want
