@@ -39,6 +39,9 @@ LINK_COLUMNS = (
 ROSTER_ROW_BYTES = 256
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 
+# In the shuffle join, at most this many party rows of one surname go to one salt bucket (one task).
+DEFAULT_HOT_THRESHOLD = 1_000_000
+
 
 def score(first_equal: Column, middle_equal: Column) -> Column:
     """1 when first and middle names agree, 2 when only the first does, else 3 (null never agrees)."""
@@ -102,15 +105,17 @@ def surname_join(
     parties: DataFrame,
     roster: DataFrame,
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-    hot_threshold: int | None = None,
+    hot_threshold: int = DEFAULT_HOT_THRESHOLD,
 ) -> DataFrame:
-    """Inner join of parties to roster managers on exact surname equality."""
+    """Inner join of parties to roster managers on exact surname equality.
+
+    In the shuffle join a surname with more than ``hot_threshold`` parties is
+    split into buckets of about that many rows, so the bound is on the work of
+    one task, whatever the size of the table.
+    """
     parties = joinable_parties(parties)
     if fits_broadcast(roster, limit=broadcast_limit):
         return parties.join(F.broadcast(roster), parties["last_name"] == roster["managerlastname"], "inner")
-    if hot_threshold is None:
-        partitions = int(parties.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hot_threshold = max(1000, parties.count() // max(1, 4 * partitions))
     hot = hot_keys(parties, "last_name", hot_threshold)
     return salted_join(parties, roster, hot, ["source_file", "record_number", "role"])
 
