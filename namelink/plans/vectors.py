@@ -102,6 +102,8 @@ def cosine_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
         names.withColumnRenamed("name", "_name"),
         threshold=0.2,
         right_key="_name",
+        # Distinct names never outnumber deed rows, and Parquet counts rows from its footers.
+        right_rows=tables.read_deeds(spark, tables_dir).count(),
     ).withColumnRenamed("_name", "name")
     return _expand_to_records(pairs, sellers)
 

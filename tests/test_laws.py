@@ -204,3 +204,26 @@ def test_min_over_later_equals_brute_force(spark):
     for parts in (1, 3, 40):
         got = {r["k"]: r["m"] for r in shards.min_over_later(df, "k", "v", "m", partitions=parts).collect()}
         assert got == want
+
+
+def test_blocked_cosine_join_equals_brute_force(spark):
+    import numpy as np
+
+    # Made-up vectors for the test: random directions plus near-copies, so some pairs fall under the threshold.
+    rng = np.random.default_rng(3)
+    base = rng.standard_normal((12, 5))
+    left = np.vstack([base[:6] + 0.05 * rng.standard_normal((6, 5)), rng.standard_normal((9, 5))])
+    right = np.vstack([base + 0.1 * rng.standard_normal((12, 5)), rng.standard_normal((25, 5))])
+    want = {}
+    for i, a in enumerate(left):
+        for j, b in enumerate(right):
+            d = 1.0 - a @ b / (np.linalg.norm(a) * np.linalg.norm(b))
+            if d < 0.2:
+                want[(i, j)] = d
+    assert want
+    ldf = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(left)], "obs_manager bigint, vector array<double>")
+    rdf = spark.createDataFrame([(j, v.tolist()) for j, v in enumerate(right)], "record_number bigint, vector array<double>")
+    for sizes in ({}, {"left_block_rows": 2, "right_block_rows": 3, "chunk_rows": 2}, {"right_rows": 1000, "chunk_rows": 1}):
+        got = {(r[0], r[1]): r[2] for r in embed.cosine_join(ldf, rdf, **sizes).collect()}
+        assert set(got) == set(want)
+        assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
