@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namelink.functions.names import flagged_name_parts, roster_name_parts
@@ -19,16 +19,22 @@ def distinct_roster(roster: DataFrame) -> DataFrame:
     return roster.distinct()
 
 
+def is_person_name(
+    markers: Iterable[str] = rules.ROSTER_ORG_MARKERS,
+    placeholders: Iterable[str] = rules.ROSTER_PLACEHOLDERS,
+) -> Column:
+    """A roster name that is not null, not a placeholder and holds no organisation marker."""
+    name = F.col("managername")
+    return name.isNotNull() & ~name.isin(*placeholders) & ~any_marker(name, markers, "contains")
+
+
 def drop_roster_orgs(
     roster: DataFrame,
     markers: Iterable[str] = rules.ROSTER_ORG_MARKERS,
     placeholders: Iterable[str] = rules.ROSTER_PLACEHOLDERS,
 ) -> DataFrame:
     """Keep people: a name that is not null, not a placeholder and holds no marker."""
-    name = F.col("managername")
-    return roster.filter(
-        name.isNotNull() & ~name.isin(*placeholders) & ~any_marker(name, markers, "contains")
-    )
+    return roster.filter(is_person_name(markers, placeholders))
 
 
 def clean_roster(roster: DataFrame) -> DataFrame:

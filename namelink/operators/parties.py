@@ -68,6 +68,11 @@ def owners_keep() -> Column:
     )
 
 
+def owner_keep(k: int) -> Column:
+    """Owner ``k`` is kept: the deed's owners pass and the owner has a last or first name."""
+    return owners_keep() & ~(F.col(f"owner{k}lastname").isNull() & F.col(f"owner{k}firstnamemi").isNull())
+
+
 def _seller_struct(r: SellerRules) -> Column:
     total = before_first("sellername1", "&")
     return F.struct(
@@ -84,7 +89,7 @@ def _owner_struct(k: int) -> Column:
     last, given = F.col(f"owner{k}lastname"), F.col(f"owner{k}firstnamemi")
     mid = owner_middle(given)
     return F.struct(
-        (owners_keep() & ~(last.isNull() & given.isNull())).alias("keep"),
+        owner_keep(k).alias("keep"),
         F.lit(f"owner{k}").alias("role"),
         last.alias("last_name"),
         owner_first(given, mid).alias("first_name"),

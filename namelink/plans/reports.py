@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from namelink.operators import graph, link, parties, reports, shards
+from namelink.operators import clean, graph, link, parties, reports, shards
 from namelink.plans import linkage
 from namelink.sources import tables
 
@@ -210,32 +210,51 @@ def strict_vs_scored_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gap.join(F.broadcast(skipped), "source_file", "left").select(*key, side.alias("side"), cause.alias("cause"))
 
 
-STAGE_NAMES = ("roster", "roster_distinct", "roster_clean", "deeds", "deeds_dedup", "sellers", "owner1", "owner2", "links")
+def _stage_rows(counts: DataFrame, stages: dict[str, int]) -> DataFrame:
+    """One-row ``counts`` (a column per stage) as ``(stage, rows, columns)`` rows."""
+    cells = [
+        F.struct(F.lit(name).alias("stage"), F.col(name).cast("bigint").alias("rows"), F.lit(width).cast("int").alias("columns"))
+        for name, width in stages.items()
+    ]
+    return counts.select(F.inline(F.array(*cells)))
 
 
 def stage_attrition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row and column counts of every cleaning and matching stage of the scored linkage."""
+    """Row and column counts of every cleaning and matching stage of the scored linkage.
+
+    Each table is aggregated once: the distinct roster gives both roster stages,
+    and the deduplicated deeds give the dedup count and each role's kept parties
+    (counted with the same keep rules the party extraction applies).
+    """
     raw_roster = tables.read_roster_table(spark, tables_dir)
     raw_deeds = tables.read_deeds(spark, tables_dir)
-    owners = linkage.owner_parties(spark, tables_dir)
-    stages = {
-        "roster": raw_roster,
-        "roster_distinct": linkage.ingest_roster(spark, tables_dir),
-        "roster_clean": linkage.clean_roster(spark, tables_dir),
-        "deeds": raw_deeds,
-        "deeds_dedup": linkage.dedup_deeds_per_shard(spark, tables_dir),
-        "sellers": linkage.seller_parties(spark, tables_dir),
-        "owner1": owners.filter(F.col("role") == "owner1"),
-        "owner2": owners.filter(F.col("role") == "owner2"),
-        "links": _links(spark, tables_dir),
-    }
-    widths = {name: len(df.columns) for name, df in stages.items()}
-    widths["owner1"] = widths["owner2"] = len(owners.columns)
+    distinct_roster = linkage.ingest_roster(spark, tables_dir)
+    deduped = linkage.dedup_deeds_per_shard(spark, tables_dir)
+    links = _links(spark, tables_dir)
+    party_width = len(linkage.owner_parties(spark, tables_dir).columns)
+    one = F.count(F.lit(1))
     parts = [
-        df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("stage"), "rows", F.lit(widths[name]).cast("int").alias("columns")
-        )
-        for name, df in stages.items()
+        _stage_rows(raw_roster.agg(one.alias("roster")), {"roster": len(raw_roster.columns)}),
+        _stage_rows(
+            distinct_roster.agg(one.alias("roster_distinct"), F.count_if(clean.is_person_name()).alias("roster_clean")),
+            {"roster_distinct": len(distinct_roster.columns), "roster_clean": len(distinct_roster.columns)},
+        ),
+        _stage_rows(raw_deeds.agg(one.alias("deeds")), {"deeds": len(raw_deeds.columns)}),
+        _stage_rows(
+            deduped.agg(
+                one.alias("deeds_dedup"),
+                F.count_if(parties.seller_keep()).alias("sellers"),
+                F.count_if(parties.owner_keep(1)).alias("owner1"),
+                F.count_if(parties.owner_keep(2)).alias("owner2"),
+            ),
+            {
+                "deeds_dedup": len(deduped.columns),
+                "sellers": len(linkage.seller_parties(spark, tables_dir).columns),
+                "owner1": party_width,
+                "owner2": party_width,
+            },
+        ),
+        _stage_rows(links.agg(one.alias("links")), {"links": len(links.columns)}),
     ]
     out = parts[0]
     for p in parts[1:]:
