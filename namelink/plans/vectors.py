@@ -16,6 +16,7 @@ from namelink.functions.text import any_marker, before_first, name_tokens
 from namelink.functions.vectors import cosine_distance, is_zero
 from namelink.operators import clean, embed, rules
 from namelink.plans import linkage
+from namelink.session import checkpoint_root
 from namelink.sources import tables
 
 
@@ -62,8 +63,9 @@ def seller_name_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return embed.embed_column(sellers, "name", vocab, dim).select("record_number", "source_file", "name", "vector", "is_empty")
 
 
-def roster_name_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    vocab, dim = vocabulary(spark, tables_dir)
+def roster_name_vectors(spark: SparkSession, tables_dir: str, vocab: tuple[DataFrame, int] | None = None) -> DataFrame:
+    """Each vector-matcher roster name embedded; ``vocab`` is ``(table, dim)``, the pretrained one by default."""
+    vocab, dim = vocab or vocabulary(spark, tables_dir)
     roster = clean.parse_flagged_roster_names(tables.read_roster_table(spark, tables_dir)).select("obs_manager", "managername")
     return embed.embed_column(roster, "managername", vocab, dim)
 
@@ -72,13 +74,13 @@ def _embedded(df: DataFrame, key: str) -> DataFrame:
     return df.filter(F.col("is_empty") == 0).select(key, "vector")
 
 
-def _seller_names(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def _seller_names(spark: SparkSession, tables_dir: str, vocab: tuple[DataFrame, int] | None = None) -> tuple[DataFrame, DataFrame]:
     """Embeddable seller rows and their distinct names with non-zero vectors.
 
     Equal texts have equal vectors, so each distinct name is embedded and
     compared once however many records carry it.
     """
-    vocab, dim = vocabulary(spark, tables_dir)
+    vocab, dim = vocab or vocabulary(spark, tables_dir)
     sellers = embeddable_sellers(tables.read_deeds(spark, tables_dir))
     names = embed.embed_texts(sellers, "name", vocab, dim).filter(~is_zero("vector"))
     return sellers, names.select(F.col("_text").alias("name"), "vector")
@@ -90,15 +92,16 @@ def _expand_to_records(name_pairs: DataFrame, sellers: DataFrame) -> DataFrame:
     return name_pairs.join(records, "name").select("obs_manager", "record_number", "distance")
 
 
-def cosine_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cosine_pairs(spark: SparkSession, tables_dir: str, vocab: tuple[DataFrame, int] | None = None) -> DataFrame:
     """All manager-seller pairs within cosine distance 0.2, compared exhaustively.
 
     Managers are compared with each distinct seller name once; the name pairs are
     then expanded to every record carrying that name.
     """
-    sellers, names = _seller_names(spark, tables_dir)
+    vocab = vocab or vocabulary(spark, tables_dir)
+    sellers, names = _seller_names(spark, tables_dir, vocab)
     pairs = embed.cosine_join(
-        _embedded(roster_name_vectors(spark, tables_dir), "obs_manager"),
+        _embedded(roster_name_vectors(spark, tables_dir, vocab), "obs_manager"),
         names.withColumnRenamed("name", "_name"),
         threshold=0.2,
         right_key="_name",
@@ -158,9 +161,32 @@ def link_by_vector_from(managers: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def link_by_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
-    managers = roster_name_vectors(spark, tables_dir).filter(F.col("is_empty") == 0).select("obs_manager", "managername")
-    return link_by_vector_from(managers, cosine_pairs(spark, tables_dir))
+def link_by_vector(spark: SparkSession, tables_dir: str, vocab: tuple[DataFrame, int] | None = None) -> DataFrame:
+    """Per embeddable roster manager, the seller records within cosine distance 0.2 and a status."""
+    vocab = vocab or vocabulary(spark, tables_dir)
+    managers = roster_name_vectors(spark, tables_dir, vocab).filter(F.col("is_empty") == 0).select("obs_manager", "managername")
+    return link_by_vector_from(managers, cosine_pairs(spark, tables_dir, vocab))
+
+
+def trained_vocabulary(spark: SparkSession, tables_dir: str, **training) -> tuple[DataFrame, int]:
+    """Token vectors trained on the names, checkpointed, as a ``(table, dim)`` vocabulary.
+
+    The table is written once under the session's checkpoint folder, so every
+    use sees the same vectors and the training is not repeated.
+    """
+    checkpoint_root(spark)
+    trained = train_name_token_vectors(spark, tables_dir, **training).select("token", "vector", "dim").checkpoint(eager=True)
+    first = trained.select("dim").limit(1).collect()
+    return trained.select("token", "vector"), int(first[0]["dim"]) if first else 0
+
+
+def link_by_trained_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fuzzy linkage as :func:`link_by_vector`, with token vectors trained on the names themselves.
+
+    Every name token is in the trained vocabulary, so names the pretrained
+    vocabulary cannot embed get a vector here too.
+    """
+    return link_by_vector(spark, tables_dir, trained_vocabulary(spark, tables_dir))
 
 
 def managers_without_vector(spark: SparkSession, tables_dir: str) -> DataFrame:

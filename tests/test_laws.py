@@ -227,3 +227,44 @@ def test_blocked_cosine_join_equals_brute_force(spark):
         got = {(r[0], r[1]): r[2] for r in embed.cosine_join(ldf, rdf, **sizes).collect()}
         assert set(got) == set(want)
         assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_linkage_with_trained_vectors_equals_brute_force(spark, odd):
+    import numpy as np
+
+    from namelink.operators import clean
+
+    vocab = vectors.trained_vocabulary(spark, odd)
+    table = {r["token"]: np.array(r["vector"], dtype=np.float64) for r in vocab[0].collect()}
+
+    def vec(text):
+        tokens = text.lower().split()
+        if not tokens or any(t not in table for t in tokens):
+            return None
+        v = sum(table[t] for t in tokens)
+        return v if np.any(v != 0) else None
+
+    roster = clean.parse_flagged_roster_names(tables.read_roster_table(spark, odd)).select("obs_manager", "managername")
+    sellers = vectors.embeddable_sellers(tables.read_deeds(spark, odd)).select("record_number", "name").collect()
+    seller_vecs = [(r["record_number"], vec(r["name"])) for r in sellers]
+    seller_vecs = [(rec, v) for rec, v in seller_vecs if v is not None]
+    records = np.array([rec for rec, _ in seller_vecs])
+    matrix = np.stack([v for _, v in seller_vecs])
+    norms = np.linalg.norm(matrix, axis=1)
+    got = {r["obs_manager"]: r for r in vectors.link_by_vector(spark, odd, vocab).collect()}
+    embeddable = 0
+    for r in roster.collect():
+        v = vec(r["managername"])
+        if v is None:
+            assert r["obs_manager"] not in got
+            continue
+        embeddable += 1
+        dist = 1.0 - matrix @ v / (norms * np.linalg.norm(v))
+        sure = set(records[dist < 0.2 - 1e-9].tolist())
+        maybe = set(records[np.abs(dist - 0.2) <= 1e-9].tolist())
+        row = got[r["obs_manager"]]
+        assert sure <= set(row["match_records"]) <= sure | maybe
+        assert row["match_records"] == sorted(set(row["match_records"]))
+        assert row["match_count"] == len(row["match_records"])
+        assert row["status"] == {0: "no_match", 1: "single"}.get(row["match_count"], "multiple")
+    assert embeddable == len(got) > 0
