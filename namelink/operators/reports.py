@@ -164,19 +164,38 @@ def manager_best_score(links: DataFrame) -> DataFrame:
 
 
 def score_by_role_counts(links: DataFrame) -> DataFrame:
-    """Per role and score: link rows, distinct managers and distinct (file, record) pairs."""
-    by_manager = links.groupBy("sellerORowner", "Scoring", "obs_manager").agg(F.count(F.lit(1)).alias("n"))
-    managers = by_manager.groupBy("sellerORowner", "Scoring").agg(
-        F.sum("n").alias("link_rows"), F.count("obs_manager").alias("managers")
-    )
-    records = (
-        links.select("sellerORowner", "Scoring", "source_file", "record_number")
-        .distinct()
-        .groupBy("sellerORowner", "Scoring")
-        .agg(F.count(F.lit(1)).alias("records"))
+    """Per role and score: link rows, distinct managers and distinct (file, record) pairs.
+
+    The links are read once: each row yields a manager key and a record key,
+    reduced together to distinct keys with their row counts (combined
+    map-side); a second, small aggregate counts them per role and score.
+    """
+    keys = links.select(
+        "sellerORowner",
+        "Scoring",
+        F.inline(
+            F.array(
+                F.struct(
+                    F.lit("m").alias("kind"),
+                    F.col("obs_manager").alias("manager"),
+                    F.lit(None).cast("string").alias("file"),
+                    F.lit(None).cast("bigint").alias("record"),
+                ),
+                F.struct(
+                    F.lit("r").alias("kind"),
+                    F.lit(None).cast("bigint").alias("manager"),
+                    F.col("source_file").alias("file"),
+                    F.col("record_number").alias("record"),
+                ),
+            )
+        ),
     )
-    return managers.join(records, ["sellerORowner", "Scoring"]).select(
-        "sellerORowner", "Scoring", "link_rows", "managers", "records"
+    per_key = keys.groupBy("sellerORowner", "Scoring", "kind", "manager", "file", "record").agg(F.count(F.lit(1)).alias("n"))
+    is_manager = F.col("kind") == "m"
+    return per_key.groupBy("sellerORowner", "Scoring").agg(
+        F.sum(F.when(is_manager, F.col("n"))).alias("link_rows"),
+        F.count(F.when(is_manager, F.col("manager"))).alias("managers"),
+        F.count(F.when(~is_manager, F.lit(1))).alias("records"),
     )
 
 
