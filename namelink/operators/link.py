@@ -60,6 +60,11 @@ def fits_broadcast(small: DataFrame, row_bytes: int = ROSTER_ROW_BYTES, limit: i
     return small.count() * row_bytes <= limit
 
 
+def broadcast_if_small(small: DataFrame, row_bytes: int = ROSTER_ROW_BYTES, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """``small`` marked for broadcast when its measured size is under ``limit``, else as it is."""
+    return F.broadcast(small) if fits_broadcast(small, row_bytes, limit) else small
+
+
 def hot_keys(parties: DataFrame, key: str, threshold: int) -> dict[str, int]:
     """Surnames with more than ``threshold`` parties, with the number of salt buckets each needs.
 

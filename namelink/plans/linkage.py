@@ -92,7 +92,8 @@ def link_strict_from(roster: DataFrame, deeds: DataFrame, skip_files: DataFrame
     they are removed with an anti join before any row of them is used.
     """
     if skip_files is not None:
-        deeds = deeds.join(F.broadcast(skip_files.select("source_file").distinct()), "source_file", "left_anti")
+        skip = link.broadcast_if_small(skip_files.select("source_file").distinct())
+        deeds = deeds.join(skip, "source_file", "left_anti")
     found = parties.extract_parties(deduped_from(deeds), parties.STRICT_SELLERS)
     links = link.link_parties(found, parsed_roster_from(roster), **join_options)
     return links.filter(F.col("Scoring") == 1).drop("Scoring")

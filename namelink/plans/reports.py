@@ -207,7 +207,9 @@ def strict_vs_scored_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
         .when(F.col("_q").isNotNull(), "skipped_shard")
         .otherwise("seller_filter")
     )
-    return gap.join(F.broadcast(skipped), "source_file", "left").select(*key, side.alias("side"), cause.alias("cause"))
+    return gap.join(link.broadcast_if_small(skipped), "source_file", "left").select(
+        *key, side.alias("side"), cause.alias("cause")
+    )
 
 
 def _stage_rows(counts: DataFrame, stages: dict[str, int]) -> DataFrame:
