@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from conftest import rows_of
-from namelink.operators import embed, graph, link, reports
+from namelink.operators import embed, graph, reports
 from namelink.plans import linkage
 from namelink.plans import reports as jobs
 from namelink.plans import vectors
