@@ -27,7 +27,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namelink.llm.word_blocks import ARROW_ROW, ROW, answers_of, bucket_count, bytes_to_words, index_words, joined, text_rows, unpack, word_rows
+from namelink.llm.word_blocks import ARROW_ROW, ROW, answers_of, bucket_count, bytes_to_words, index_words, joined, numbers, squeeze, text_rows, unpack, word_rows
 
 # The split pattern that belongs to the rank files, and the same with white space
 # spelt out, since regex libraries differ in what \s holds.
@@ -126,13 +126,13 @@ def _assemble(docs: DataFrame, ranks: dict[bytes, int], schema: str, outcome) ->
                 if bucket != current:
                     current, known = bucket, {}
                 lists = []
-                for word in bytes_to_words(sizes, data):
+                for word in bytes_to_words(numbers(sizes), data):
                     ids = known.get(word)
                     if ids is None:
                         ids = known[word] = np.array(bpe.encode_ordinary(plain(word.decode())), "<u4").tobytes()
                     lists.append(ids)
                 n = np.fromiter(map(len, lists), "<u4", len(lists)) // 4
-                yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip((block, bucket, n.astype("<u4").tobytes(), b"".join(lists)), ARROW_ROW)], schema=ARROW_ROW)
+                yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip((block, bucket, squeeze(n.astype("<u4").tobytes()), squeeze(b"".join(lists))), ARROW_ROW)], schema=ARROW_ROW)
 
     words = word_rows(docs, text_words, buckets)
     answers = words.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(encode, ROW)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from namelink.llm.storage import stored
 from namelink.llm.text_features import ascii_words
-from namelink.llm.word_blocks import answers_of, bucket_count, bytes_to_words, cut, index_words, joined, text_rows, unpack, word_rows
+from namelink.llm.word_blocks import answers_of, bucket_count, bytes_to_words, cut, index_words, joined, numbers, squeeze, text_rows, unpack, word_rows
 
 KEY_SHARE = 1000
 ENDINGS = 256
@@ -65,14 +65,14 @@ def count_words(docs: DataFrame, buckets: int) -> DataFrame:
         total, rows = {}, []
         blocks = {}
         for block, sizes, data in zip(*(table.column(c).to_pylist() for c in ("block", "sizes", "data"))):
-            blocks[block] = (sizes, data)  # equal blocks are counted below, each time
-            words = bytes_to_words(sizes[: len(sizes) // 2], data)
-            for word, n in zip(words, np.frombuffer(sizes[len(sizes) // 2 :], "<u4").tolist()):
+            length, count = numbers(sizes).reshape(2, -1)
+            blocks[block] = (length, data)  # equal blocks count each time but get one answer
+            for word, n in zip(bytes_to_words(length, data), count.tolist()):
                 total[word] = total.get(word, 0) + n
         bucket = table.column("bucket")[0].as_py()
-        for block, (sizes, data) in blocks.items():
-            own = np.array([total[w] for w in bytes_to_words(sizes[: len(sizes) // 2], data)], "<u8")
-            rows.append((block, bucket, b"", zlib.compress(own.tobytes(), 1), None, None, None, None))
+        for block, (length, data) in blocks.items():
+            own = np.array([total[w] for w in bytes_to_words(length, data)], "<u8")
+            rows.append((block, bucket, None, squeeze(own.tobytes()), None, None, None, None))
         seen = {w: n for w, n in total.items() if n}
         ends = np.fromiter(map(ending, seen), np.int64, len(seen))
         n = np.bincount(ends, np.fromiter(seen.values(), float, len(seen)), ENDINGS)
@@ -188,7 +188,6 @@ def _apply(docs: DataFrame, tallies: DataFrame, buckets: int, model: ClassModel,
 
     def run(table):
         packed, answers = answers_of(table)
-        answers = {p: (b"", zlib.decompress(data)) for p, (_, data) in answers.items()}
         tables = []
         for data in packed:
             batch = unpack(data)

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 32 << 20
 BUCKET_BYTES = 16 << 20
 ROW = "block binary, bucket int, sizes binary, data binary"
 ARROW_ROW = pa.schema([("block", pa.binary()), ("bucket", pa.int32()), ("sizes", pa.binary()), ("data", pa.binary())])
@@ -42,7 +42,8 @@ def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not batch.num_rows:
             continue
         size = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(size, dtype=np.int64) // BLOCK_BYTES
+        total = np.cumsum(size, dtype=np.int64)
+        part = total * -(-int(total[-1]) // BLOCK_BYTES) // (int(total[-1]) + 1)
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for a, b in itertools.pairwise(edges):
             yield batch.slice(a, b - a)
@@ -59,8 +60,18 @@ def unpack(data: bytes) -> pa.Table:
     return pa.ipc.open_stream(data).read_all()
 
 
-def bytes_to_words(sizes: bytes, data: bytes) -> list[bytes]:
-    ends = np.cumsum(np.frombuffer(sizes, "<u4"), dtype=np.int64).tolist()
+def squeeze(data: bytes) -> bytes:
+    return zlib.compress(data, 1)
+
+
+def numbers(data: bytes, kind: str = "<u4") -> np.ndarray:
+    """Numbers that were squeezed."""
+    return np.frombuffer(zlib.decompress(data), kind)
+
+
+def bytes_to_words(sizes: np.ndarray, data: bytes) -> list[bytes]:
+    """Words from their lengths and their squeezed, joined bytes."""
+    data, ends = zlib.decompress(data), np.cumsum(sizes, dtype=np.int64).tolist()
     return [data[a:b] for a, b in zip([0, *ends], ends)]
 
 
@@ -123,7 +134,7 @@ def word_rows(docs: DataFrame, words_of: Callable, buckets: int, extra: Callable
             for p in np.flatnonzero(np.diff(starts)).tolist():
                 a, b = int(starts[p]), int(starts[p + 1])
                 counts = b"" if more is None else more[a:b].astype("<u4").tobytes()
-                rows.append((name, p, size[a:b].tobytes() + counts, b"".join(words[a:b])))
+                rows.append((name, p, squeeze(size[a:b].tobytes() + counts), squeeze(b"".join(words[a:b]))))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows), ARROW_ROW)], schema=ARROW_ROW)
 
@@ -142,8 +153,8 @@ def answers_of(table: pa.Table) -> tuple[list[bytes], dict[int, tuple[bytes, byt
 
 
 def joined(answers: dict[int, tuple[bytes, bytes]], starts: np.ndarray, part: int) -> bytes:
-    """The answers of all of a block's buckets, in the order of its words."""
+    """The squeezed answers of all of a block's buckets, in the order of its words."""
     needed = np.flatnonzero(np.diff(starts)).tolist()
     if any(p not in answers for p in needed):
         raise RuntimeError("a block of documents was cut differently when its task ran again; run the job again on a stored table")
-    return b"".join(answers[p][part] for p in needed)
+    return b"".join(zlib.decompress(answers[p][part]) for p in needed)
