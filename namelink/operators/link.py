@@ -13,6 +13,9 @@ hot keys.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,7 +84,16 @@ def hot_keys(parties: DataFrame, key: str, threshold: int) -> dict[str, int]:
     return {r[key]: int(-(-r["count"] // threshold)) for r in rows}
 
 
-def salted_join(parties: DataFrame, roster: DataFrame, hot: dict[str, int], party_id: list[str]) -> DataFrame:
+# Party and roster columns that can agree, surname first.
+JOIN_NAMES = (("last_name", "managerlastname"), ("first_name", "managerfirstname"), ("mid_name", "managermiddlename"))
+
+
+def same_names(parties: DataFrame, roster: DataFrame, names: int) -> Column:
+    """Equality of the first ``names`` pairs of ``JOIN_NAMES``."""
+    return reduce(and_, (parties[p] == roster[r] for p, r in JOIN_NAMES[:names]))
+
+
+def salted_join(parties: DataFrame, roster: DataFrame, hot: dict[str, int], party_id: list[str], names: int = 1) -> DataFrame:
     """Exact equi-join on surname with hot surnames split over salt buckets."""
     spark = parties.sparkSession
     if hot:
@@ -102,17 +114,20 @@ def salted_join(parties: DataFrame, roster: DataFrame, hot: dict[str, int], part
     else:
         p = parties.withColumn("_salt", F.lit(0))
         r = roster.withColumn("_salt", F.lit(0))
-    cond = (p["last_name"] == r["managerlastname"]) & (p["_salt"] == r["_salt"])
+    cond = same_names(p, r, names) & (p["_salt"] == r["_salt"])
     return p.join(r, cond, "inner").drop(p["_salt"]).drop(r["_salt"])
 
 
 def surname_join(
     parties: DataFrame,
     roster: DataFrame,
+    names: int = 1,
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
     hot_threshold: int = DEFAULT_HOT_THRESHOLD,
 ) -> DataFrame:
-    """Inner join of parties to roster managers on exact surname equality.
+    """Inner join of parties to roster managers on their first ``names`` names in ``JOIN_NAMES``.
+
+    These are the surname, then the first, then the middle name, each exactly equal.
 
     In the shuffle join a surname with more than ``hot_threshold`` parties is
     split into buckets of about that many rows, so the bound is on the work of
@@ -120,9 +135,9 @@ def surname_join(
     """
     parties = joinable_parties(parties)
     if fits_broadcast(roster, limit=broadcast_limit):
-        return parties.join(F.broadcast(roster), parties["last_name"] == roster["managerlastname"], "inner")
+        return parties.join(F.broadcast(roster), same_names(parties, roster, names), "inner")
     hot = hot_keys(parties, "last_name", hot_threshold)
-    return salted_join(parties, roster, hot, ["source_file", "record_number", "role"])
+    return salted_join(parties, roster, hot, ["source_file", "record_number", "role"], names=names)
 
 
 def grade_links(pairs: DataFrame) -> DataFrame:

@@ -103,7 +103,10 @@ def shard_arrival_lateness(manifest: DataFrame) -> DataFrame:
         "source_file", "earliest_after"
     )
     late = F.coalesce(F.col("earliest_after") < F.col("arrived_at"), F.lit(False))
-    seconds = F.unix_micros(F.col("arrived_at").cast("timestamp")) - F.unix_micros(F.col("earliest_after").cast("timestamp"))
+    # Wall-clock difference: arrival times have no zone, so no clock change may touch them.
+    behind = F.col("arrived_at").cast("timestamp_ntz") - F.col("earliest_after").cast("timestamp_ntz")
+    units = (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1))
+    seconds = sum((F.extract(F.lit(unit), behind).cast("double") * size for unit, size in units), F.lit(0.0))
     return (
         manifest.withColumn("redelivery", F.row_number().over(by_file) > 1)
         .join(earliest_after, "source_file", "left")
@@ -113,7 +116,7 @@ def shard_arrival_lateness(manifest: DataFrame) -> DataFrame:
             "arrived_at",
             "redelivery",
             late.alias("late"),
-            F.when(late, seconds / F.lit(86400.0 * 1e6)).alias("days_behind"),
+            F.when(late, seconds / F.lit(86400.0)).alias("days_behind"),
         )
     )
 

@@ -92,13 +92,12 @@ def link_strict_from(roster: DataFrame, deeds: DataFrame, skip_files: DataFrame
     they are removed with an anti join before any row of them is used.
     """
     if skip_files is not None:
-        skip = link.broadcast_if_small(skip_files.select("source_file").distinct())
-        deeds = deeds.join(skip, "source_file", "left_anti")
+        deeds = deeds.join(skip_files, "source_file", "left_anti")
     found = parties.extract_parties(deduped_from(deeds), parties.STRICT_SELLERS)
-    links = link.link_parties(found, parsed_roster_from(roster), **join_options)
-    return links.filter(F.col("Scoring") == 1).drop("Scoring")
+    return link.link_parties(found, parsed_roster_from(roster), names=3, **join_options).drop("Scoring")
 
 
 def first_last_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored links whose first name agrees as well as the surname (scores 1 and 2)."""
-    return link_scored(spark, tables_dir).filter(F.col("Scoring") <= 2).drop("lastname_only", "fund_state")
+    roster, deeds = tables.read_roster_table(spark, tables_dir), tables.read_deeds(spark, tables_dir)
+    return link_scored_from(roster, deeds, names=2).drop("lastname_only", "fund_state")

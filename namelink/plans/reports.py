@@ -186,9 +186,15 @@ def seller_name_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame
     return shards.seller_name_disagreements(linkage.dedup_deeds_per_shard(spark, tables_dir))
 
 
+def _skipped_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shards that fail validation; the manifest's row count bounds them, so that is what is measured before broadcasting."""
+    skipped = quarantine_bad_shards(spark, tables_dir).select("source_file").distinct()
+    return F.broadcast(skipped) if link.fits_broadcast(tables.read_manifest(spark, tables_dir).select("source_file")) else skipped
+
+
 def link_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict linkage with shards that fail validation skipped whole."""
-    skipped = quarantine_bad_shards(spark, tables_dir).select("source_file")
+    skipped = _skipped_shards(spark, tables_dir)
     return linkage.link_strict_from(
         tables.read_roster_table(spark, tables_dir), tables.read_deeds(spark, tables_dir), skip_files=skipped
     )
@@ -199,7 +205,7 @@ def strict_vs_scored_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     key = ["obs_manager", "source_file", "record_number", "sellerORowner"]
     scored = _links(spark, tables_dir).filter(F.col("Scoring") == 1).select(*key, F.lit(True).alias("_s"))
     strict = link_strict(spark, tables_dir).select(*key, F.lit(True).alias("_t"))
-    skipped = quarantine_bad_shards(spark, tables_dir).select("source_file", F.lit(True).alias("_q"))
+    skipped = _skipped_shards(spark, tables_dir)
     gap = scored.join(strict, key, "full_outer").filter(F.col("_s").isNull() | F.col("_t").isNull())
     side = F.when(F.col("_t").isNull(), "scored_only").otherwise("strict_only")
     cause = (
@@ -207,7 +213,7 @@ def strict_vs_scored_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
         .when(F.col("_q").isNotNull(), "skipped_shard")
         .otherwise("seller_filter")
     )
-    return gap.join(link.broadcast_if_small(skipped), "source_file", "left").select(
+    return gap.join(skipped.withColumn("_q", F.lit(True)), "source_file", "left").select(
         *key, side.alias("side"), cause.alias("cause")
     )
 

@@ -168,27 +168,6 @@ def link_by_vector(spark: SparkSession, tables_dir: str, vocab: tuple[DataFrame,
     return link_by_vector_from(managers, cosine_pairs(spark, tables_dir, vocab))
 
 
-def trained_vocabulary(spark: SparkSession, tables_dir: str, **training) -> tuple[DataFrame, int]:
-    """Token vectors trained on the names, checkpointed, as a ``(table, dim)`` vocabulary.
-
-    The table is written once under the session's checkpoint folder, so every
-    use sees the same vectors and the training is not repeated.
-    """
-    checkpoint_root(spark)
-    trained = train_name_token_vectors(spark, tables_dir, **training).select("token", "vector", "dim").checkpoint(eager=True)
-    first = trained.select("dim").limit(1).collect()
-    return trained.select("token", "vector"), int(first[0]["dim"]) if first else 0
-
-
-def link_by_trained_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fuzzy linkage as :func:`link_by_vector`, with token vectors trained on the names themselves.
-
-    Every name token is in the trained vocabulary, so names the pretrained
-    vocabulary cannot embed get a vector here too.
-    """
-    return link_by_vector(spark, tables_dir, trained_vocabulary(spark, tables_dir))
-
-
 def managers_without_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Managers the vector matcher leaves out because their name cannot be embedded."""
     return roster_name_vectors(spark, tables_dir).filter(F.col("is_empty") == 1).select("obs_manager", "managername")
@@ -271,6 +250,7 @@ def train_name_token_vectors(
     min_count: int = 1,
     iterations: int = 1,
     seed: int = 42,
+    partitions: int = 8,
 ) -> DataFrame:
     """Train token vectors on the names themselves, an alternative vocabulary for fuzzy matching.
 
@@ -285,7 +265,6 @@ def train_name_token_vectors(
         name_tokens("managername").alias("tokens")
     )
     sentences = sellers.unionByName(roster).filter(F.size("tokens") > 0)
-    partitions = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 2)
     model = Word2Vec(
         vectorSize=dim,
         windowSize=window,

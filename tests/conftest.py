@@ -1,10 +1,12 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+# Spark's Python workers find the package by this path.
+os.environ["PYTHONPATH"] = os.pathsep.join([os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH", "")])
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -40,29 +42,3 @@ def odd(data_root):
     if not os.path.isdir(path):
         pytest.skip("no odd-rows tables next to the scale folders")
     return path
-
-
-def duck(tables_dir):
-    con = duckdb.connect()
-    for t in ("roster", "deeds", "shard_manifest", "word_vectors"):
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
-    return con
-
-
-def norm(v):
-    if isinstance(v, float):
-        return round(v, 6)
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    if hasattr(v, "tolist"):
-        return norm(v.tolist())
-    return v
-
-
-def rows_of(df):
-    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)
-
-
-def sql_rows(con, sql, cols):
-    quoted = ", ".join(f'"{c}"' for c in cols)
-    return sorted((tuple(norm(x) for x in r) for r in con.sql(f"SELECT {quoted} FROM ({sql})").fetchall()), key=repr)

@@ -9,7 +9,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from linkage_rows import rows_of
 from namelink.plans import linkage, maintenance
 from namelink.plans import reports as jobs
 from namelink.sources import csv

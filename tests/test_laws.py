@@ -2,11 +2,12 @@
 
 import os
 import tempfile
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from conftest import rows_of
+from linkage_rows import rows_of
 from namelink.operators import embed, graph, reports
 from namelink.plans import linkage
 from namelink.plans import reports as jobs
@@ -124,32 +125,68 @@ def test_probe_distances_agree_with_pairs(spark, odd):
     assert near == pairs
 
 
-def _land(spark, deeds, folder, files, first_seq):
-    for k, f in enumerate(files):
-        seq = first_seq + k
-        target = os.path.join(folder, f"{seq:04d}")
-        deeds.filter(F.col("source_file") == f).coalesce(1).write.parquet(target)
-        for p in os.listdir(target):
-            if p.endswith(".parquet"):
-                os.utime(os.path.join(target, p), (1_700_000_000 + seq, 1_700_000_000 + seq))
+def _announce(spark, folder, entries):
+    """Announce (delivery, shard) pairs in one file, arriving in list order."""
+    rows = [(d, f, datetime(2024, 1, 1) + timedelta(minutes=d)) for d, f in entries]
+    spark.createDataFrame(rows, incremental.ANNOUNCEMENT).coalesce(1).write.mode("append").parquet(folder)
+
+
+def _deliver(deeds, folder, delivery, shard, files=1):
+    deeds.filter(F.col("source_file") == shard).repartition(files).write.parquet(os.path.join(folder, f"delivery_id={delivery}"))
 
 
 def test_incremental_stream_equals_batch_across_restart(spark, odd):
-    roster = tables.read_roster_table(spark, odd)
-    deeds = tables.read_deeds(spark, odd)
-    files = sorted(r[0] for r in deeds.select("source_file").distinct().collect())
-    files = files[:3] + files[:1] + files[3:]  # the first shard is delivered a second time
+    roster, deeds = tables.read_roster_table(spark, odd), tables.read_deeds(spark, odd)
+    shards = sorted(r[0] for r in deeds.select("source_file").distinct().collect())
+    order = list(enumerate(shards[:3] + shards[:1] + shards[3:]))  # the first shard is delivered twice
     root = tempfile.mkdtemp(prefix="stream-")
-    landing, out, ck = os.path.join(root, "landing"), os.path.join(root, "out"), os.path.join(root, "ck")
-    os.makedirs(landing)
-    _land(spark, deeds, landing, files[:4], 0)
-    incremental.link_incremental(spark, roster, os.path.join(landing, "*"), out, ck).awaitTermination()
-    first = incremental.read_links(spark, out).count()
-    _land(spark, deeds, landing, files[4:], 4)
-    incremental.link_incremental(spark, roster, os.path.join(landing, "*"), out, ck).awaitTermination()
-    got = incremental.read_links(spark, out)
-    assert 0 < first <= got.count()
-    assert rows_of(got) == rows_of(linkage.link_scored_from(roster, deeds))
+    landing, news, out, ck = (os.path.join(root, n) for n in ("landing", "news", "out", "ck"))
+    for part in (order[:4], order[4:]):
+        for delivery, shard in part:
+            _deliver(deeds, landing, delivery, shard, files=3)
+        _announce(spark, news, part)
+        incremental.link_incremental(spark, roster, news, landing, out, ck).awaitTermination()
+    assert rows_of(incremental.read_links(spark, out)) == rows_of(linkage.link_scored_from(roster, deeds))
+
+
+def test_a_batch_stopped_before_its_record_is_saved_once(spark, odd):
+    roster, deeds = tables.read_roster_table(spark, odd), tables.read_deeds(spark, odd)
+    shard = deeds.groupBy("source_file").count().orderBy(F.desc("count")).first()[0]
+    root = tempfile.mkdtemp(prefix="replay-")
+    landing, out = os.path.join(root, "landing"), os.path.join(root, "out")
+    for delivery in (1, 2):  # both deliveries fall into one batch
+        _deliver(deeds, landing, delivery, shard)
+    whole = linkage.link_scored_from(roster, deeds.filter(F.col("source_file") == shard))
+    whole.write.parquet(os.path.join(out, "links", "attempt=stopped"))  # made up: links of an attempt that was never recorded
+    rows = [(d, shard, datetime(2024, 1, d)) for d in (1, 2)]
+    batch = spark.createDataFrame(rows, incremental.ANNOUNCEMENT)
+    for _ in range(2):
+        incremental.link_batch(roster, landing, out)(batch, 0)
+        assert rows_of(incremental.read_links(spark, out)) == rows_of(whole)
+
+
+def test_a_delivery_without_links_clears_the_shard(spark, odd):
+    roster, deeds = tables.read_roster_table(spark, odd), tables.read_deeds(spark, odd)
+    table = os.path.join(tempfile.mkdtemp(prefix="clear-"), "links")
+    shards = [r[0] for r in linkage.link_scored_from(roster, deeds).groupBy("source_file").count().orderBy("source_file").limit(2).collect()]
+    upsert.apply_deliveries(spark, roster, deeds, _deliveries(spark, shards), table)
+    empty = deeds.filter(F.col("source_file") != shards[0])
+    upsert.apply_deliveries(spark, roster, empty, _deliveries(spark, shards[:1]), table)
+    assert {r.source_file for r in upsert.read_table(spark, table).collect()} == {shards[1]}
+
+
+def test_lateness_ignores_clock_changes(spark):
+    from namelink.operators import shards
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = [(1, "a", datetime(2024, 3, 11, 12)), (2, "b", datetime(2024, 3, 9, 12))]
+        manifest = spark.createDataFrame(rows, "delivery_id bigint, source_file string, arrived_at timestamp_ntz")
+        behind = {r.delivery_id: r.days_behind for r in shards.shard_arrival_lateness(manifest).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert behind == {1: 2.0, 2: None}
 
 
 def test_upsert_is_idempotent_and_replaces(spark, odd):
@@ -227,44 +264,3 @@ def test_blocked_cosine_join_equals_brute_force(spark):
         got = {(r[0], r[1]): r[2] for r in embed.cosine_join(ldf, rdf, **sizes).collect()}
         assert set(got) == set(want)
         assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
-
-
-def test_linkage_with_trained_vectors_equals_brute_force(spark, odd):
-    import numpy as np
-
-    from namelink.operators import clean
-
-    vocab = vectors.trained_vocabulary(spark, odd)
-    table = {r["token"]: np.array(r["vector"], dtype=np.float64) for r in vocab[0].collect()}
-
-    def vec(text):
-        tokens = text.lower().split()
-        if not tokens or any(t not in table for t in tokens):
-            return None
-        v = sum(table[t] for t in tokens)
-        return v if np.any(v != 0) else None
-
-    roster = clean.parse_flagged_roster_names(tables.read_roster_table(spark, odd)).select("obs_manager", "managername")
-    sellers = vectors.embeddable_sellers(tables.read_deeds(spark, odd)).select("record_number", "name").collect()
-    seller_vecs = [(r["record_number"], vec(r["name"])) for r in sellers]
-    seller_vecs = [(rec, v) for rec, v in seller_vecs if v is not None]
-    records = np.array([rec for rec, _ in seller_vecs])
-    matrix = np.stack([v for _, v in seller_vecs])
-    norms = np.linalg.norm(matrix, axis=1)
-    got = {r["obs_manager"]: r for r in vectors.link_by_vector(spark, odd, vocab).collect()}
-    embeddable = 0
-    for r in roster.collect():
-        v = vec(r["managername"])
-        if v is None:
-            assert r["obs_manager"] not in got
-            continue
-        embeddable += 1
-        dist = 1.0 - matrix @ v / (norms * np.linalg.norm(v))
-        sure = set(records[dist < 0.2 - 1e-9].tolist())
-        maybe = set(records[np.abs(dist - 0.2) <= 1e-9].tolist())
-        row = got[r["obs_manager"]]
-        assert sure <= set(row["match_records"]) <= sure | maybe
-        assert row["match_records"] == sorted(set(row["match_records"]))
-        assert row["match_count"] == len(row["match_records"])
-        assert row["status"] == {0: "no_match", 1: "single"}.get(row["match_count"], "multiple")
-    assert embeddable == len(got) > 0
