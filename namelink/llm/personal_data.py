@@ -33,8 +33,10 @@ LOOKALIKES = str.maketrans("АВЕКМНОРСТХаеіјорсухԁѕΑΒΕΖ
 LOOKALIKES |= {0xFEE0 + c: c for c in range(0x21, 0x7F)} | {start + d: 48 + d for start in (0x660, 0x6F0) for d in range(10)}
 DIGIT_NAMES = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789"))
 DIGIT = "|".join(DIGIT_NAMES)
+# Endings that make an unbracketed "at ... dot ..." an address and not prose.
+DOMAINS = "com|org|net|edu|gov|info|io|de|es|fr|it|uk"
 DISGUISES = re.compile(
-    rf"(?P<at>\s*[\[({{<]\s*at\s*[\])}}>]\s*|(?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+[a-z0-9-]+)+))"
+    rf"(?P<at>\s*[\[({{<]\s*at\s*[\])}}>]\s*|(?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+[a-z0-9-]+)*\s+dot\s+(?:{DOMAINS})\b))"
     rf"|(?P<dot>\s*[\[({{<]\s*dot\s*[\])}}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))"
     rf"|(?P<digits>\b(?:{DIGIT})(?:[\s,-]+(?:{DIGIT})){{6,}}\b)",
     re.IGNORECASE,
