@@ -11,7 +11,9 @@ that would need more than ``PARTS`` parts use the first ``PARTS`` of a sketch wi
 four shingles a part; a linked pair then agrees in none with a chance under one in 100,000.
 
 Candidates are verified on the whole sets.  A set is first compared with the smallest of
-its partners; pairs that the links found so far already join need no comparison.
+its partners; pairs that the links found so far already join need no comparison.  In large
+groups whose members are barely similar, each set meets a few random partners a round,
+not all of them, so that the work does not grow with the square of the group.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namelink.llm.class_ngrams import lower_words
-from namelink.llm.components import broadcast_if_small, connected_components
+from namelink.llm.components import broadcast_if_small, components_by_size
 from namelink.llm.storage import stored
 from namelink.llm.word_blocks import cut, index_words
 
@@ -110,7 +112,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     members = stored(parts.join(shared, "key").distinct())
     links = _verified_links(docs, members)
     smallest = every.where("name is not null").groupBy("name").agg(F.min("doc_id").alias("own"))
-    roots = connected_components(links).withColumnRenamed("node", "name")
+    roots = components_by_size(links).withColumnRenamed("node", "name")
     joined = smallest.join(roots, "name")
     component = joined.groupBy("root").agg(F.min("own").alias("least")).join(joined, "root").select("name", "least")
     answer = smallest.join(component, "name", "left").select("name", F.coalesce("least", "own").alias("component_id"))
@@ -138,7 +140,7 @@ def _verified_links(docs: DataFrame, members: DataFrame) -> DataFrame:
 
     def apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
         """The pairs that the links do not join yet."""
-        roots = connected_components(links)
+        roots = components_by_size(links)
         for side in ("a", "b"):
             pairs = pairs.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
         return pairs.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
@@ -148,14 +150,20 @@ def _verified_links(docs: DataFrame, members: DataFrame) -> DataFrame:
     firsts = members.where("name != first").select(F.col("name").alias("a"), F.col("first").alias("b")).distinct()
     more = stored(apart(firsts, links).join(tried, ["a", "b"], "left_anti"))
     links = links.unionByName(verify(more))
-    # What is left: members of one bucket that neither the first nor other buckets joined.
-    roots = connected_components(links).withColumnRenamed("node", "name")
-    placed = members.join(roots, "name", "left").select("key", "first", "name", F.coalesce("root", "name").alias("root"))
-    split = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where("low != high and n > 2")
-    open_rows = stored(placed.where("name != first").join(split.select("key"), "key").select("key", "name", "root"))
-    other = open_rows.select("key", F.col("name").alias("b"), F.col("root").alias("root_b"))
-    rest = open_rows.select("key", F.col("name").alias("a"), "root").join(other, "key").where("a < b and root != root_b").select("a", "b").distinct()
-    return links.unionByName(verify(stored(rest)))
+    # Members of a bucket that are still apart meet a random member of each of their buckets,
+    # another one each time, until that joins nothing more.
+    tried, turn = tried.unionByName(more), 0
+    while True:
+        roots = components_by_size(links).withColumnRenamed("node", "name")
+        placed = members.join(roots, "name", "left").select("key", "name", F.coalesce("root", "name").alias("root"))
+        pick = F.min_by(F.struct("name", "root"), F.xxhash64("name", F.lit(turn))).alias("pick")
+        split = placed.groupBy("key").agg(pick, F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+        pairs = placed.join(split, "key").where("root != pick.root").select(F.col("name").alias("a"), F.col("pick.name").alias("b")).distinct()
+        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"))
+        found = verify(pairs)
+        if found.isEmpty():
+            return links
+        links, tried, turn = links.unionByName(found), tried.unionByName(pairs), turn + 1
 
 
 def document_groups(spark, tables_dir: str) -> DataFrame:
