@@ -83,6 +83,13 @@ def test_near_copies_and_lines(docs, empty):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
+def test_lines_differ_after_a_long_common_start(spark):
+    lines = ["https://example.com/a", "https://example.com/first/page", "河の流れは絶えずして、しかももとの水にあらず", "河の流れは絶えずして、しかもよどみに浮かぶ泡"]
+    near = ["people sold bread and fish at the old stone houses by the river every morning", "people sold bread and fish at the old stone houses by the river every mornin"]
+    docs = spark.createDataFrame(list(enumerate(lines + near)), "doc_id bigint, text string")
+    assert [(r.doc_id, r.drop) for r in line_dedup.repeated_lines(docs).collect()] == [(5, [0])]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 200 + i) for i in range(30)] + [(7, 7)], "a long, b long")
     for find in (components.connected_components, components.components_by_size):
