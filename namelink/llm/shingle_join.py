@@ -11,9 +11,9 @@ that would need more than ``PARTS`` parts use the first ``PARTS`` of a sketch wi
 four shingles a part; a linked pair then agrees in none with a chance under one in 100,000.
 
 Candidates are verified on the whole sets.  A set is first compared with the smallest of
-its partners; pairs that the links found so far already join need no comparison.  In large
-groups whose members are barely similar, each set meets a few random partners a round,
-not all of them, so that the work does not grow with the square of the group.
+its partners; pairs that the links found so far already join need no comparison.  Sets
+that are still apart from others in their buckets then meet by their rarest shingles, of
+which similar sets must share one, and every such pair is verified.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from namelink.llm.class_ngrams import lower_words
@@ -150,20 +150,30 @@ def _verified_links(docs: DataFrame, members: DataFrame) -> DataFrame:
     firsts = members.where("name != first").select(F.col("name").alias("a"), F.col("first").alias("b")).distinct()
     more = stored(apart(firsts, links).join(tried, ["a", "b"], "left_anti"))
     links = links.unionByName(verify(more))
-    # Members of a bucket that are still apart meet a random member of each of their buckets,
-    # another one each time, until that joins nothing more.
-    tried, turn = tried.unionByName(more), 0
-    while True:
-        roots = components_by_size(links).withColumnRenamed("node", "name")
-        placed = members.join(roots, "name", "left").select("key", "name", F.coalesce("root", "name").alias("root"))
-        pick = F.min_by(F.struct("name", "root"), F.xxhash64("name", F.lit(turn))).alias("pick")
-        split = placed.groupBy("key").agg(pick, F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        pairs = placed.join(split, "key").where("root != pick.root").select(F.col("name").alias("a"), F.col("pick.name").alias("b")).distinct()
-        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"))
-        found = verify(pairs)
-        if found.isEmpty():
-            return links
-        links, tried, turn = links.unionByName(found), tried.unionByName(pairs), turn + 1
+    tried = tried.unionByName(more)
+    roots = components_by_size(links).withColumnRenamed("node", "name")
+    placed = members.join(roots, "name", "left").select("key", "name", F.coalesce("root", "name").alias("root"))
+    split = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("key")
+    still = placed.join(split, "key").select("name", "root").distinct()
+    rest = stored(_sharing_rare(still.join(sets, "name")).join(tried, ["a", "b"], "left_anti").join(tried.toDF("b", "a"), ["a", "b"], "left_anti"))
+    return links.unionByName(verify(rest))
+
+
+def _sharing_rare(sets: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of sets with different ``root`` that can be similar, judged by the rarest shingle they share.
+
+    With each set's shingles in order of rarity, two sets share no more than what either
+    has left from the first common one on.  No similar pair is missing.
+    """
+    each = sets.select("name", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    from_here = Window.partitionBy("name").orderBy(F.desc("n"), F.desc("shingle"))
+    ranked = each.join(common, "shingle").withColumn("left", F.row_number().over(from_here))
+    rare = stored(ranked.where(100 * F.col("left") >= PERCENT * F.col("size")).select("shingle", "name", "root", "size", "left"))
+    a, b = (rare.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("name", "root", "size", "left"))) for side in "ab")
+    enough = (100 + PERCENT) * F.least("left_a", "left_b") >= PERCENT * (F.col("size_a") + F.col("size_b"))
+    pairs = a.join(b, "shingle").where((F.col("name_a") < F.col("name_b")) & (F.col("root_a") != F.col("root_b")) & enough)
+    return pairs.select(F.col("name_a").alias("a"), F.col("name_b").alias("b")).distinct()
 
 
 def document_groups(spark, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 
@@ -90,6 +91,39 @@ def test_lines_differ_after_a_long_common_start(spark):
     assert [(r.doc_id, r.drop) for r in line_dedup.repeated_lines(docs).collect()] == [(5, [0])]
 
 
+def brute_force(sets):
+    """The first member of each one's group, comparing all pairs of sets."""
+    first = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if first[i] != first[j] and len(a & b) >= 0.8 * len(a | b):
+                low, high = sorted((first[i], first[j]))
+                first = [low if f == high else f for f in first]
+    return first
+
+
+def on_one_template(n, words, changed):
+    """Made-up texts that differ from one template in a few words each."""
+    pick = random.Random(7)
+    base = [f"{WORDS[i % len(WORDS)]}{i}" for i in range(words)]
+    texts = []
+    for _ in range(n):
+        text = list(base)
+        for at in pick.sample(range(words), changed):
+            text[at] = f"{pick.choice(WORDS)}{pick.randrange(4)}"
+        texts.append(" ".join(text))
+    return texts
+
+
+def test_texts_on_one_template_link_as_by_brute_force(spark):
+    texts = on_one_template(150, 100, 3)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    words = [t.split() for t in texts]
+    want = brute_force([{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in words])
+    assert len(set(want)) > 1
+    assert {r.doc_id: r.component_id for r in shingle_join.similar_documents(docs).collect()} == dict(enumerate(want))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 200 + i) for i in range(30)] + [(7, 7)], "a long, b long")
     for find in (components.connected_components, components.components_by_size):
