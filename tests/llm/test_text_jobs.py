@@ -124,6 +124,14 @@ def test_texts_on_one_template_link_as_by_brute_force(spark):
     assert {r.doc_id: r.component_id for r in shingle_join.similar_documents(docs).collect()} == dict(enumerate(want))
 
 
+def test_lines_on_one_template_go_as_by_brute_force(spark):
+    texts = on_one_template(150, 30, 3)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    want = {i for i, f in enumerate(brute_force([{t[i : i + 5] for i in range(len(t) - 4)} for t in texts])) if f != i}
+    got = {r.doc_id for r in line_dedup.repeated_lines(docs).collect()}
+    assert got <= want and len(got) >= 0.98 * len(want) > 0
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 200 + i) for i in range(30)] + [(7, 7)], "a long, b long")
     for find in (components.connected_components, components.components_by_size):
