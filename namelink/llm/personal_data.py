@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from namelink.llm.top_level_domains import TOP_LEVEL_DOMAINS
 from namelink.llm.word_blocks import cut
 
 KINDS = ("email", "ip", "card", "phone")
@@ -34,15 +35,15 @@ LOOKALIKES |= {0xFEE0 + c: c for c in range(0x21, 0x7F)} | {start + d: 48 + d fo
 DIGIT_NAMES = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789"))
 DIGIT = "|".join(DIGIT_NAMES)
 # Endings that make an unbracketed "at ... dot ..." an address and not prose.
-DOMAINS = "com|org|net|edu|gov|info|io|de|es|fr|it|uk"
+DOMAINS = "|".join(TOP_LEVEL_DOMAINS)
 DISGUISES = re.compile(
     rf"(?P<at>\s*[\[({{<]\s*at\s*[\])}}>]\s*|(?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+[a-z0-9-]+)*\s+dot\s+(?:{DOMAINS})\b))"
     rf"|(?P<dot>\s*[\[({{<]\s*dot\s*[\])}}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))"
-    rf"|(?P<digits>\b(?:{DIGIT})(?:[\s,-]+(?:{DIGIT})){{6,}}\b)",
+    rf"|(?P<digits>\b(?:{DIGIT})(?:[\s,-]+(?:{DIGIT}))*\b)",
     re.IGNORECASE,
 )
 # Found in any text that the second pass could change.
-SUSPECT = rf"(?i)[\[({{<]\s*(?:at|dot)\s*[\])}}>]|\sdot\s|\b(?:{DIGIT})[\s,-]+(?:{DIGIT})\b|[" + "".join(map(chr, LOOKALIKES)).replace("\\", "").replace("]", "").replace("-", "") + "]"
+SUSPECT = rf"(?i)[\[({{<]\s*(?:at|dot)\s*[\])}}>]|\sdot\s|\b(?:{DIGIT})[\s,().-]+(?:{DIGIT}|[0-9])|[0-9][\s,().-]+(?:{DIGIT})\b|[" + "".join(map(chr, LOOKALIKES)).replace("\\", "").replace("]", "").replace("-", "") + "]"
 
 
 def emails(text: str) -> list[tuple[int, int]]:

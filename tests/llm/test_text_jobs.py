@@ -166,6 +166,10 @@ def test_mix_holds_every_document_and_the_limit(docs, empty):
         ("4111 1111 1111 1111", "card:0:19"),
         ("call +44 20 7946 0958.", "phone:5:21"),
         ("look at the dot on it", ""),
+        ("jan at poczta dot pl", "email:0:20"),
+        ("one nine two dot one six eight dot zero dot one", "ip:0:47"),
+        ("+44 20 seven nine four six 0958", "phone:0:31"),
+        ("one of two people had three or four", ""),
     ],
 )
 def test_personal_data(text, spans):
