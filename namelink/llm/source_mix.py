@@ -112,7 +112,8 @@ def mix(
     stream = stream.withColumn("_until", F.sum("_tokens").over(within)).join(slices, same)
     start = F.col("mix_epoch") * F.col("tokens") + F.col("_before") + F.col("_until") - F.col("_tokens")
     block = F.coalesce(F.floor(start / F.nullif(F.col("mix_weight") * float(block_tokens), F.lit(0.0))), F.lit(0))
-    inside = (F.col("mix_epoch") == 0) & (F.col("tokens") == 0) | (start < F.col("_quota") - 1e-3)
+    whole = F.lit(True) if budget is None else F.col("tokens") == 0
+    inside = (F.col("mix_epoch") == 0) & whole | (start < F.col("_quota") - 1e-3)
     return stream.where(inside).select(*(stream[c] for c in docs.columns), "mix_weight", "mix_epoch", block.alias("mix_block"), "mix_order")
 
 

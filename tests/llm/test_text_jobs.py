@@ -156,6 +156,11 @@ def test_mix_holds_every_document_and_the_limit(docs, empty):
     assert source_mix.mix(empty.select("doc_id", "source"), F.lit(0)).count() == 0
 
 
+def test_mix_keeps_texts_without_words_in_the_largest_source(spark):
+    rows = spark.createDataFrame([(i, "s", 0 if i else 5) for i in range(20)], "doc_id bigint, source string, n bigint")
+    assert source_mix.mix(rows, F.col("n")).where("mix_epoch = 0").count() == 20
+
+
 # Made-up addresses and numbers, plain and disguised.
 @pytest.mark.parametrize(
     ("text", "spans"),
