@@ -8,7 +8,6 @@ longest chain.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,30 +19,6 @@ def broadcast_if_small(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= most else rows
 
 
-def components_by_size(edges: DataFrame, most: int = 1_000_000) -> DataFrame:
-    """As ``connected_components``; a graph of at most ``most`` edges (some 16 MB) is solved in one task."""
-    edges = stored(edges.select(F.col("a").cast("long"), F.col("b").cast("long")).distinct())
-    if edges.count() > most:
-        return connected_components(edges)
-
-    def join(batches):
-        up: dict[int, int] = {}
-
-        def top(node: int) -> int:
-            while (above := up.setdefault(node, node)) != node:
-                up[node] = node = up[above]
-            return node
-
-        for batch in batches:
-            for a, b in zip(*(c.to_pylist() for c in batch.columns)):
-                a, b = top(a), top(b)
-                up[max(a, b)] = min(a, b)
-        nodes = list(up)
-        yield pa.record_batch([pa.array(nodes, pa.int64()), pa.array(map(top, nodes), pa.int64())], ["node", "root"])
-
-    return stored(edges.repartition(1).mapInArrow(join, "node long, root long"))
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, root`` for every node of the edges ``a, b``; nodes of a component share their root."""
     edges = stored(edges.select("a", "b").where("a != b").distinct())

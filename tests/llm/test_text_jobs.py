@@ -134,8 +134,7 @@ def test_lines_on_one_template_go_as_by_brute_force(spark):
 
 def test_components_of_a_chain_and_a_star(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 200 + i) for i in range(30)] + [(7, 7)], "a long, b long")
-    for find in (components.connected_components, components.components_by_size):
-        assert sorted(Counter(r.root for r in find(edges).collect()).values()) == [31, 41]
+    assert sorted(Counter(r.root for r in components.connected_components(edges).collect()).values()) == [31, 41]
 
 
 def test_scores_use_counts_of_all_training_texts(docs, empty):
