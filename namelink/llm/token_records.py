@@ -38,7 +38,8 @@ from namelink.session import scratch_dir
 END = 2
 FILE_BYTES = 64 << 20
 KNOWN_WORDS = 1_000_000
-READ_BYTES = 32 << 20
+ENCODE_BYTES = 8 << 20
+READ_BYTES = 8 << 20
 INDEX = "doc_id bigint, file string, offset bigint, bytes bigint, n_tokens bigint, start bigint"
 
 
@@ -111,7 +112,7 @@ def write_records(docs: DataFrame, tokenizer: str, folder: str, end: int = END,
 
     def write(batches):
         encoder, store, name, out, at, before = None, None, f"{uuid.uuid4().hex}.records", None, 0, 0
-        for batch in cut(batches):
+        for batch in cut(batches, ENCODE_BYTES):
             if out is None:
                 encoder = WordEncoder(shared.value, end)
                 store, path = fs.FileSystem.from_uri(folder)

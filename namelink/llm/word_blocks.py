@@ -36,14 +36,14 @@ def bucket_count(docs: DataFrame, text: str = "text") -> int:
     return max(16, -(-total // BUCKET_BYTES))
 
 
-def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of at most about ``BLOCK_BYTES`` of text (one longer text stays whole)."""
+def cut(batches: Iterator[pa.RecordBatch], most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Batches of at most about ``most`` bytes of text (one longer text stays whole)."""
     for batch in batches:
         if not batch.num_rows:
             continue
         size = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
         total = np.cumsum(size, dtype=np.int64)
-        part = total * -(-int(total[-1]) // BLOCK_BYTES) // (int(total[-1]) + 1)
+        part = total * -(-int(total[-1]) // most) // (int(total[-1]) + 1)
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for a, b in itertools.pairwise(edges):
             yield batch.slice(a, b - a)
