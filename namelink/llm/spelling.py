@@ -14,7 +14,6 @@ share a key are verified by their edit distance.
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -29,6 +28,7 @@ LETTERS = "A-Za-zÀ-ÿ"
 LEAST_LENGTH = 7
 LEAST_COUNT = 2
 TIMES = 10
+COUNT_BYTES = 8 << 20
 
 
 def count_words(docs: DataFrame, least_length: int = LEAST_LENGTH) -> DataFrame:
@@ -38,7 +38,7 @@ def count_words(docs: DataFrame, least_length: int = LEAST_LENGTH) -> DataFrame:
     """
 
     def run(batches):
-        for batch in cut(batches):
+        for batch in cut(batches, COUNT_BYTES):
             spaced = pc.replace_substring_regex(pc.fill_null(batch.column("text"), ""), f"[^{LETTERS}]+", " ")
             counts = ascii_words(pc.ascii_lower(spaced)).flatten().value_counts()
             long = pc.greater_equal(pc.utf8_length(counts.field(0)), least_length)
