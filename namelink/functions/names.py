@@ -113,3 +113,18 @@ def owner_first(given: str | Column, middle: str | Column) -> Column:
         lambda x: ~((F.length(x) == 1) & (F.instr(middle, x) > 0)),
     )
     return F.coalesce(F.get(survivors, 0), given)
+
+
+def name_readings(words: Column) -> Column:
+    """Both ways to read a name of two or more words, as ``last_name, first_name, mid_name``.
+
+    The first is LAST FIRST [MIDDLE], ignoring further words; the second FIRST [MIDDLE] LAST,
+    with the final word as the surname.  A missing middle name is ''.
+    """
+
+    def reading(last: Column, first: Column, middle: Column) -> Column:
+        return F.struct(last.alias("last_name"), first.alias("first_name"), F.coalesce(middle, F.lit("")).alias("mid_name"))
+
+    long = F.size(words) > 2
+    surname_first = reading(F.get(words, 0), F.get(words, 1), F.get(words, 2))
+    return F.array(surname_first, reading(F.element_at(words, -1), F.get(words, 0), F.when(long, F.get(words, 1))))

@@ -61,3 +61,8 @@ def digit_tag(c: str | Column) -> Column:
 def name_tokens(c: str | Column) -> Column:
     """Lower-cased tokens split on runs of Unicode white space; empty tokens dropped."""
     return F.regexp_extract_all(F.lower(col_of(c)), F.lit(_TOKEN_PATTERN), 0)
+
+
+def ws_words(c: str | Column) -> Column:
+    """The words between runs of Unicode white space, case kept (null stays null)."""
+    return F.regexp_extract_all(col_of(c), F.lit(_TOKEN_PATTERN), 0)

@@ -66,6 +66,13 @@ def link_coverage(links: DataFrame) -> DataFrame:
     return per_file.unionByName(totals)
 
 
+def links_per_shard(links: DataFrame) -> DataFrame:
+    """Links, distinct managers and distinct records of every shard that has links."""
+    return links.groupBy("source_file").agg(
+        F.count("*").alias("links"), F.count_distinct("obs_manager").alias("managers"), F.count_distinct("record_number").alias("records")
+    )
+
+
 def approx_link_coverage(links: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Sketch-based distinct managers and records per shard plus a total.
 

@@ -10,9 +10,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from linkage_rows import rows_of
-from namelink.plans import linkage, maintenance
+from namelink.plans import linkage, maintenance, saved
 from namelink.plans import reports as jobs
-from namelink.sources import csv
+from namelink.sources import csv, releases
 from namelink.streaming.incremental import LINK_SCHEMA
 
 
@@ -58,11 +58,25 @@ def test_chunked_export_bounds_every_file_and_reads_back_exactly(spark, odd):
     out = os.path.join(tempfile.mkdtemp(prefix="export-"), "links")
     back = maintenance.export_links_chunked(spark, odd, out_dir=out, max_rows=500)
     assert rows_of(back) == rows_of(linkage.link_scored(spark, odd))
-    files = glob.glob(os.path.join(out, "*.csv"))
+    exported = releases.table_path(out, releases.latest(spark, out), "links")
+    files = glob.glob(os.path.join(exported, "*.csv"))
     assert len(files) > 1
-    per_file = csv.read_csv_verbatim(spark, out, LINK_SCHEMA).groupBy(F.input_file_name()).count().collect()
+    per_file = csv.read_csv_verbatim(spark, exported, LINK_SCHEMA).groupBy(F.input_file_name()).count().collect()
     assert max(r["count"] for r in per_file) <= 500
     header = ",".join(LINK_SCHEMA.fieldNames())
     for f in files:
         with open(f, encoding="utf-8") as fh:
             assert fh.readline().rstrip("\r\n") == header
+
+
+def test_a_repeated_run_replaces_the_earlier_one_and_records_its_counts(spark, odd):
+    out = os.path.join(tempfile.mkdtemp(prefix="saved-"), "links")
+    once = rows_of(saved.scored_links(spark, odd, out))
+    assert rows_of(saved.scored_links(spark, odd, out)) == once == rows_of(releases.read(spark, out, "links"))
+    assert rows_of(releases.read(spark, out, "managers_by_score")) == rows_of(jobs.managers_by_score(spark, odd))
+    per_shard = {r.source_file: (r.managers, r.records) for r in releases.read(spark, out, "links_per_shard").collect()}
+    assert per_shard == {r.source_file: (r.managers, r.records) for r in jobs.link_coverage(spark, odd).where("source_file is not null").collect()}
+    out = os.path.join(tempfile.mkdtemp(prefix="saved-"), "strict")
+    for _ in range(2):
+        back = saved.strict_links_export(spark, odd, out)
+    assert rows_of(back) == rows_of(jobs.link_strict(spark, odd))
