@@ -4,7 +4,7 @@
 smallest node.  In the first, every node hands its larger neighbours to the smallest node
 it knows; in the second, its smaller ones.  Chains fold up quickly, so the number of rounds
 grows with the logarithm of the longest chain, not with its length.  Every round is
-checkpointed to the session's checkpoint folder, which cuts the lineage and lets a lost
+written to the session's checkpoint folder, which cuts the lineage and lets a lost
 executor recompute only the last round.
 
 Groups of any size enter the graph as stars: each member is tied to the group's smallest,
@@ -17,12 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namelink.operators.link import broadcast_if_small, joinable_parties
-from namelink.session import checkpoint_root
-
-
-def _saved(rows: DataFrame) -> DataFrame:
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+from namelink.session import written
 
 
 def star_edges(members: DataFrame, group: list[str], node: str) -> DataFrame:
@@ -37,7 +32,7 @@ def star_edges(members: DataFrame, group: list[str], node: str) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of the edges ``high, low`` (high > low); component is its smallest node."""
-    edges = _saved(edges)
+    edges = written(edges)
     while True:
         linked = edges.select(F.col("low").alias("high")).intersect(edges.select("high"))
         several = edges.groupBy("high").agg(F.min("low").alias("_a"), F.max("low").alias("_b")).where("_a < _b").select("high")
@@ -45,17 +40,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         both = edges.select(F.col("high").alias("node"), F.col("low").alias("other")).unionByName(edges.select(F.col("low").alias("node"), F.col("high").alias("other")))
         least = both.groupBy("node").agg(F.least(F.min("other"), "node").alias("least"))
-        edges = _saved(both.join(least, "node").where("other > node").select(F.col("other").alias("high"), F.col("least").alias("low")).distinct())
+        edges = written(both.join(least, "node").where("other > node").select(F.col("other").alias("high"), F.col("least").alias("low")).distinct())
         least = edges.groupBy("high").agg(F.min("low").alias("least"))
         handed = edges.join(least, "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
-        edges = _saved(handed.unionByName(least.withColumnRenamed("least", "low")).distinct())
+        edges = written(handed.unionByName(least.withColumnRenamed("least", "low")).distinct())
     centres = edges.select(F.col("low").alias("node")).distinct()
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(centres.withColumn("component", F.col("node")))
 
 
 def manager_record_components(links: DataFrame) -> DataFrame:
     """Managers joined through parties that match them on first and last name (scores 1, 2)."""
-    matched = _saved(links.where("Scoring <= 2").select("obs_manager", "source_file", "record_number", "sellerORowner").distinct())
+    matched = written(links.where("Scoring <= 2").select("obs_manager", "source_file", "record_number", "sellerORowner").distinct())
     joined = connected_components(star_edges(matched, ["source_file", "record_number", "sellerORowner"], "obs_manager"))
     managers = matched.select("obs_manager").distinct().join(joined.withColumnRenamed("node", "obs_manager"), "obs_manager", "left")
     managers = managers.select("obs_manager", F.coalesce("component", "obs_manager").alias("component_id"))
@@ -73,12 +68,12 @@ def split_namesakes(links: DataFrame, parties: DataFrame) -> DataFrame:
     their number of deeds.
     """
     deed = ["source_file", "record_number"]
-    matched = _saved(links.select("obs_manager", "managerlastname", "managerfirstname", *deed).distinct())
+    matched = written(links.select("obs_manager", "managerlastname", "managerfirstname", *deed).distinct())
     named = joinable_parties(parties).where("first_name != ''").select(*deed, "last_name", "first_name")
     on_deeds = named.join(broadcast_if_small(matched), deed)
     others = on_deeds.where("last_name != managerlastname or first_name != managerfirstname")
     node = F.struct("obs_manager", *deed).alias("deed")
-    companions = _saved(others.select("obs_manager", "last_name", "first_name", node).distinct())
+    companions = written(others.select("obs_manager", "last_name", "first_name", node).distinct())
     tied = connected_components(star_edges(companions, ["obs_manager", "last_name", "first_name"], "deed")).withColumnRenamed("node", "deed")
     every = matched.select("obs_manager", *deed, node).join(tied, "deed", "left").withColumn("component", F.coalesce("component", "deed"))
     people = every.groupBy("component").agg(F.min("record_number").alias("person_id"), F.count("*").alias("deeds"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from namelink.functions.text import strip_ws
 from namelink.operators import graph, hidden_names, link, misspelt, parties
 from namelink.plans import linkage
-from namelink.session import checkpoint_root, scratch_dir
+from namelink.session import written, scratch_dir
 from namelink.sources import releases
 
 
@@ -47,9 +47,8 @@ def expected_chance_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     over all parties.  The parties are counted once, by pair of names; what follows works on
     these counts.
     """
-    checkpoint_root(spark)
     named = link.joinable_parties(_parties(spark, tables_dir))
-    pairs = named.groupBy("last_name", "first_name").agg(F.count("*").alias("n")).checkpoint()
+    pairs = written(named.groupBy("last_name", "first_name").agg(F.count("*").alias("n")))
     managers = linkage.parse_roster_names(spark, tables_dir).select("obs_manager", "managername", "managerlastname", "managerfirstname")
 
     def counted(names: dict[str, str], alias: str) -> DataFrame:

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for large runs: adaptive execution re-plans joins and partition counts
 # at run time and splits skewed shuffle partitions.
@@ -26,7 +26,7 @@ SCALE_SETTINGS = {
 
 
 def build_session(master: str | None = None, app_name: str = "namelink", **conf: str) -> SparkSession:
-    """A session with the scale settings applied (used by the command-line runner)."""
+    """A session with the scale settings applied."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -56,3 +56,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run's intermediate output."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """``rows``, written to a new table in the shared checkpoint folder and read back.
+
+    Like a checkpoint this cuts the lineage, but the result starts with the size it has on
+    disk.  Spark takes a join to be as large as the product of its sides, and checkpoints
+    keep that estimate: in a loop of joins the number grows so many digits that planning a
+    round takes longer than running it and fills the driver.
+    """
+    path = scratch_dir(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
