@@ -34,6 +34,7 @@ WORDS = 5
 PERCENT = 80
 PARTS = 32
 BAND = 1.25
+SMALL = 10
 SPARE = 4  # parts beyond the pigeonhole bound, as empty parts find nothing
 
 
@@ -58,8 +59,14 @@ def set_name(shingles: np.ndarray) -> int:
 
 
 def sketch_keys(shingles: np.ndarray) -> np.ndarray:
-    """Join keys of the non-empty parts, in the band of the set's size and the one below."""
-    size, keys = len(shingles), []
+    """Join keys of the non-empty parts, in the band of the set's size and the one below.
+
+    In small sets, parts that are empty or cancel out could leave a similar pair without a
+    common key, so the shingles of a set of up to ``SMALL`` are keys as well.
+    """
+    size, keys = len(shingles), [shingles.view(np.int64)] if len(shingles) <= SMALL else []
+    if not size:
+        return np.zeros(0, np.int64)
     own = int(np.log(size) / np.log(BAND) + 1e-9)
     for band in (own, own - 1):
         if band < 0:
@@ -76,7 +83,7 @@ def sketch_keys(shingles: np.ndarray) -> np.ndarray:
             xored = np.bitwise_xor.reduceat(shingles[: cuts[-1]], cuts[full])
             place = (np.uint64(band) * np.uint64(PARTS + 1) + full.astype(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
             keys.append((xored ^ place).view(np.int64))
-    return np.concatenate(keys) if keys else np.zeros(0, np.int64)
+    return np.unique(np.concatenate(keys))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -98,16 +105,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     the smallest ``doc_id`` reachable by links, the document's own included.  Null and
     empty texts link with nothing.  Rows repeated with the same id get the same answer.
     """
-    def sizes(ids, sets):
-        return pa.record_batch([ids, pa.array([len(s) for s in sets], pa.int64()), pa.array([set_name(s) if len(s) else None for s in sets], pa.int64())], ["doc_id", "n_shingles", "name"])
-
-    def keys(ids, sets):
-        made = [(set_name(s), sketch_keys(s)) for s in sets if len(s)]
-        names = np.repeat(np.array([n for n, _ in made], np.int64), [len(k) for _, k in made])
-        return pa.record_batch([pa.array(np.concatenate([k for _, k in made]) if made else np.zeros(0, np.int64)), pa.array(names)], ["key", "name"])
+    def sketches(ids, sets):
+        names, keys = [set_name(s) if len(s) else None for s in sets], [sketch_keys(s) for s in sets]
+        return pa.record_batch([ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "name", "keys"])
 
-    every = stored(_per_set(docs, "doc_id bigint, n_shingles bigint, name bigint", sizes))
-    parts = _per_set(docs, "key bigint, name bigint", keys)
+    every = stored(_per_set(docs, "doc_id bigint, n_shingles bigint, name bigint, keys array<bigint>", sketches))
+    parts = stored(every.where("name is not null").select("name", "keys").dropDuplicates(["name"])).select(F.explode("keys").alias("key"), "name")
     shared = parts.groupBy("key").agg(F.min("name").alias("first"), F.max("name").alias("last")).where("first != last").select("key", "first")
     members = stored(parts.join(shared, "key").distinct())
     links = _verified_links(docs, members)

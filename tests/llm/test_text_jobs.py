@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,6 +125,15 @@ def test_texts_on_one_template_link_as_by_brute_force(spark):
     assert {r.doc_id: r.component_id for r in shingle_join.similar_documents(docs).collect()} == dict(enumerate(want))
 
 
+def test_small_similar_sets_always_share_a_key():
+    pick = np.random.default_rng(1)
+    for size in range(1, 13):
+        for _ in range(2000):
+            larger = np.unique(pick.integers(0, 2**64, size + size // 4, np.uint64))
+            smaller = np.sort(pick.choice(larger, size, replace=False))
+            assert np.intersect1d(shingle_join.sketch_keys(smaller), shingle_join.sketch_keys(larger)).size
+
+
 def test_lines_on_one_template_go_as_by_brute_force(spark):
     texts = on_one_template(150, 30, 3)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
