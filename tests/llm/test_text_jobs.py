@@ -85,6 +85,13 @@ def test_near_copies_and_lines(docs, empty):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
+def test_lines_go_from_a_table_with_clashing_names(spark):
+    rows = [(i, "one line of this text\nanother %d" % i, "d", "i", "t") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, `drop` string, _id string, line string")
+    got = line_dedup.without_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [r.text.count("one line") for r in got] == [1, 0, 0] and {r["drop"] + r._id + r.line for r in got} == {"dit"}
+
+
 def test_lines_differ_after_a_long_common_start(spark):
     lines = ["https://example.com/a", "https://example.com/first/page", "河の流れは絶えずして、しかももとの水にあらず", "河の流れは絶えずして、しかもよどみに浮かぶ泡"]
     near = ["people sold bread and fish at the old stone houses by the river every morning", "people sold bread and fish at the old stone houses by the river every mornin"]
