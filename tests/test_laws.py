@@ -165,6 +165,20 @@ def test_a_batch_stopped_before_its_record_is_saved_once(spark, odd):
         assert rows_of(incremental.read_links(spark, out)) == rows_of(whole)
 
 
+def test_a_batch_opens_only_its_own_deliveries(spark, odd):
+    roster, deeds = tables.read_roster_table(spark, odd), tables.read_deeds(spark, odd)
+    shard = deeds.groupBy("source_file").count().orderBy(F.desc("count")).first()[0]
+    root = tempfile.mkdtemp(prefix="pruned-")
+    landing, out = os.path.join(root, "landing"), os.path.join(root, "out")
+    _deliver(deeds, landing, 2, shard)
+    os.makedirs(os.path.join(landing, "delivery_id=1"))
+    with open(os.path.join(landing, "delivery_id=1", "damaged.parquet"), "w") as f:
+        f.write("made up for the test: reading this file fails")
+    batch = spark.createDataFrame([(2, shard, datetime(2024, 1, 2))], incremental.ANNOUNCEMENT)
+    incremental.link_batch(roster, landing, out)(batch, 0)
+    assert rows_of(incremental.read_links(spark, out)) == rows_of(linkage.link_scored_from(roster, deeds.filter(F.col("source_file") == shard)))
+
+
 def test_a_delivery_without_links_clears_the_shard(spark, odd):
     roster, deeds = tables.read_roster_table(spark, odd), tables.read_deeds(spark, odd)
     table = os.path.join(tempfile.mkdtemp(prefix="clear-"), "links")
