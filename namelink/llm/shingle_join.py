@@ -158,11 +158,11 @@ def _verified_links(docs: DataFrame, members: DataFrame) -> DataFrame:
     placed = members.join(roots, "name", "left").select("key", "name", F.coalesce("root", "name").alias("root"))
     split = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("key")
     still = placed.join(split, "key").select("name", "root").distinct()
-    rest = stored(_sharing_rare(still.join(sets, "name")).join(tried, ["a", "b"], "left_anti").join(tried.toDF("b", "a"), ["a", "b"], "left_anti"))
+    rest = stored(sharing_rare(still.join(sets, "name")).join(tried, ["a", "b"], "left_anti").join(tried.toDF("b", "a"), ["a", "b"], "left_anti"))
     return links.unionByName(verify(rest))
 
 
-def _sharing_rare(sets: DataFrame) -> DataFrame:
+def sharing_rare(sets: DataFrame, percent: float = PERCENT) -> DataFrame:
     """Pairs ``a, b`` of sets with different ``root`` that can be similar, judged by the rarest shingle they share.
 
     With each set's shingles in order of rarity, two sets share no more than what either
@@ -172,9 +172,9 @@ def _sharing_rare(sets: DataFrame) -> DataFrame:
     common = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     from_here = Window.partitionBy("name").orderBy(F.desc("n"), F.desc("shingle"))
     ranked = each.join(common, "shingle").withColumn("left", F.row_number().over(from_here))
-    rare = stored(ranked.where(100 * F.col("left") >= PERCENT * F.col("size")).select("shingle", "name", "root", "size", "left"))
+    rare = stored(ranked.where(100 * F.col("left") >= percent * F.col("size")).select("shingle", "name", "root", "size", "left"))
     a, b = (rare.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("name", "root", "size", "left"))) for side in "ab")
-    enough = (100 + PERCENT) * F.least("left_a", "left_b") >= PERCENT * (F.col("size_a") + F.col("size_b"))
+    enough = (100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("size_a") + F.col("size_b"))
     pairs = a.join(b, "shingle").where((F.col("name_a") < F.col("name_b")) & (F.col("root_a") != F.col("root_b")) & enough)
     return pairs.select(F.col("name_a").alias("a"), F.col("name_b").alias("b")).distinct()
 
