@@ -36,14 +36,18 @@ DIGIT_NAMES = dict(zip("zero one two three four five six seven eight nine".split
 DIGIT = "|".join(DIGIT_NAMES)
 # Endings that make an unbracketed "at ... dot ..." an address and not prose.
 DOMAINS = "|".join(TOP_LEVEL_DOMAINS)
+# Words that make "at ... dot" prose: no host is called so.
+NO_HOST = "the|a|an|this|that|these|those|each|every|one|some|any|which|my|your|his|her|its|our|their"
 DISGUISES = re.compile(
-    rf"(?P<at>\s*[\[({{<]\s*at\s*[\])}}>]\s*|(?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+[a-z0-9-]+)*\s+dot\s+(?:{DOMAINS})\b))"
+    rf"(?P<at>\s*[\[({{<]\s*at\s*[\])}}>]\s*|(?<=[a-z0-9])\s+at\s+(?!(?:{NO_HOST})\s+dot\s)(?=[a-z0-9-]+(?:\s+dot\s+[a-z0-9-]+)*\s+dot\s+(?:{DOMAINS})\b))"
     rf"|(?P<dot>\s*[\[({{<]\s*dot\s*[\])}}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))"
     rf"|(?P<digits>\b(?:{DIGIT})(?:[\s,-]+(?:{DIGIT}))*\b)",
     re.IGNORECASE,
 )
+# White space of all scripts, as the second pass knows it; the first one's engine has only ASCII.
+SPACE = r"\s\p{Z}\x{85}\x{0B}\x{1C}-\x{1F}"
 # Found in any text that the second pass could change.
-SUSPECT = rf"(?i)[\[({{<]\s*(?:at|dot)\s*[\])}}>]|\sdot\s|\b(?:{DIGIT})[\s,().-]+(?:{DIGIT}|[0-9])|[0-9][\s,().-]+(?:{DIGIT})\b|[" + "".join(map(chr, LOOKALIKES)).replace("\\", "").replace("]", "").replace("-", "") + "]"
+SUSPECT = rf"(?i)[\[({{<][{SPACE}]*(?:at|dot)[{SPACE}]*[\])}}>]|[{SPACE}]dot[{SPACE}]|\b(?:{DIGIT})[{SPACE},().-]+(?:{DIGIT}|[0-9])|[0-9][{SPACE},().-]+(?:{DIGIT})\b|[" + "".join(map(chr, LOOKALIKES)).replace("\\", "").replace("]", "").replace("-", "") + "]"
 
 
 def emails(text: str) -> list[tuple[int, int]]:
@@ -108,7 +112,10 @@ def undisguise(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
 
 
 def hidden_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Disguised identifiers at their place in ``text``, leaving out what overlaps a plain one of its kind."""
+    """Disguised identifiers at their place in ``text``, leaving out what overlaps a plain one of its kind.
+
+    An address that reaches beyond the plain ones it overlaps is reported as well.
+    """
     clear, edits = undisguise(text)
     begins = [e[0] for e in edits]
 
@@ -124,7 +131,8 @@ def hidden_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int
     found = []
     for kind, start, end in plain_spans(clear):
         a, b = back(start, False), back(end - 1, True)
-        if not any(k == kind and a < y and x < b for k, x, y in plain):
+        over = [(x, y) for k, x, y in plain if k == kind and a < y and x < b]
+        if not over or KINDS[kind] == "email" and not any(x <= a and b <= y for x, y in over):
             found.append((kind, a, b))
     return found
 

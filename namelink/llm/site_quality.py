@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from namelink.llm.components import broadcast_if_small
 from namelink.llm.storage import stored
 from namelink.llm.text_features import STYLE, labelled_texts, style
 
@@ -42,7 +43,8 @@ def with_site_quality(docs: DataFrame, weights: np.ndarray, host: str = "source"
     """``docs`` with ``quality``, the probability that a document is good.
 
     ``host`` and ``path`` name the columns that say where a document comes from; null is
-    a site of its own.  A null text counts as empty.  All rows and columns stay.
+    a site of its own.  A null text counts as empty.  All rows and columns stay, but for an
+    earlier ``quality``, which is replaced.
     """
 
     @F.pandas_udf("double")
@@ -65,9 +67,10 @@ def with_site_quality(docs: DataFrame, weights: np.ndarray, host: str = "source"
     path_rate = (F.col("_good") + strength * F.col("_host_rate")) / (F.col("_n") + strength)
     hosts = hosts.withColumn("_host_rate", host_rate).withColumnRenamed("_host", "_of")
     offsets = paths.join(hosts, F.col("_host").eqNullSafe(F.col("_of"))).select("_host", "_path", (F.log(path_rate / (1 - path_rate)) - float(np.log(rate / (1 - rate)))).alias("_offset"))
+    offsets = broadcast_if_small(stored(offsets))
     joined = docs.join(offsets, docs[host].eqNullSafe(offsets["_host"]) & docs[path].eqNullSafe(offsets["_path"]), "left")
     odds = evidence(docs["text"]) + F.coalesce("_offset", F.lit(0.0))
-    return joined.select(*(docs[c] for c in docs.columns), (1 / (1 + F.exp(-odds))).alias("quality"))
+    return joined.select(*(docs[c] for c in docs.columns if c != "quality"), (1 / (1 + F.exp(-odds))).alias("quality"))
 
 
 def document_quality(spark, tables_dir: str) -> DataFrame:

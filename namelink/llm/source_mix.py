@@ -21,6 +21,7 @@ from namelink.llm.storage import stored
 SLICE_ROWS = 20_000
 BLOCK_TOKENS = 10_000_000
 STEPS = 15
+ADDED = ("mix_weight", "mix_epoch", "mix_block", "mix_order")
 
 
 class Mix(NamedTuple):
@@ -39,7 +40,8 @@ def choose(sources: DataFrame, budget: float | None = None, max_repeats: float |
     """The smallest exponent in 0..1 that meets the targets, from a table with one row of ``tokens`` per source.
 
     Without a budget, the stream is just long enough to hold every document at least
-    once.  Each step tries several exponents in one pass over the table.
+    once.  Each step tries several exponents in one pass over the table.  Targets that no
+    exponent meets raise a ``ValueError``.
     """
     rows = sources.where("tokens > 0")
     most = rows.agg(F.max("tokens").alias("most"), F.min("tokens").alias("least"), F.sum("tokens").alias("total")).first()
@@ -68,7 +70,10 @@ def choose(sources: DataFrame, budget: float | None = None, max_repeats: float |
         good = [a for a, o in zip(tried, outcomes(tried)) if meets(o)]
         new_high = good[0] if good else high
         low, high = max([low, *(a for a in tried if a < new_high)]), new_high
-    _, _, length, norm = outcomes([high])[0]
+    outcome = outcomes([high])[0]
+    if not meets(outcome):
+        raise ValueError(f"no weights keep max_repeats={max_repeats}, entropy={entropy} with a budget of {budget} tokens")
+    _, _, length, norm = outcome
     return Mix(high, length, norm, total)
 
 
@@ -87,10 +92,12 @@ def mix(
 
     A document appears once per epoch; the last epoch of a source ends where its share of
     the budget does.  Reading by ``mix_block`` and ``mix_order`` gives the stream.  Null is
-    a source of its own.  A source without tokens has no weight and appears once.
+    a source of its own.  A source without tokens has no weight and appears once.  All
+    columns stay; earlier ones with the names of the four new ones are replaced.
     """
-    rows = docs.withColumn("_tokens", tokens)
-    sources = stored(rows.groupBy(F.col(source).alias("_source")).agg(F.sum("_tokens").alias("tokens"), F.count("*").alias("rows")))
+    whole_row = F.struct(*(docs[c] for c in docs.columns)).alias("_row")
+    rows = docs.select(whole_row, docs[source].alias("_from"), docs[key].alias("_key"), tokens.alias("_tokens"))
+    sources = stored(rows.groupBy(F.col("_from").alias("_source")).agg(F.sum("_tokens").alias("tokens"), F.count("*").alias("rows")))
     plan = choose(sources, budget, max_repeats, entropy)
     weight = F.when(F.col("tokens") > 0, F.pow(F.col("tokens") / float(max(plan.tokens, 1)), F.lit(plan.exponent)) / plan.norm).otherwise(0.0)
     shares = sources.withColumns({"mix_weight": weight, "_quota": weight * plan.budget, "_slices": F.ceil(F.col("rows") / SLICE_ROWS)})
@@ -98,23 +105,24 @@ def mix(
 
     def dealt(of: DataFrame) -> DataFrame:
         """Each document once per epoch, with its random place as a slice of its source and an order within."""
-        of = of.join(shares, of[source].eqNullSafe(shares["_source"])).withColumn("mix_epoch", F.explode(F.sequence(F.lit(0), F.greatest(epochs, F.lit(1)) - 1)))
-        of = of.withColumn("mix_order", F.xxhash64(F.col(key), F.col("mix_epoch"), F.lit(seed)))
+        of = of.join(shares, of["_from"].eqNullSafe(shares["_source"])).withColumn("mix_epoch", F.explode(F.sequence(F.lit(0), F.greatest(epochs, F.lit(1)) - 1)))
+        of = of.withColumn("mix_order", F.xxhash64("_key", F.col("mix_epoch"), F.lit(seed)))
         return of.withColumn("_slice", F.pmod(F.col("mix_order"), F.col("_slices")))
 
     slice_of = ["_source", "mix_epoch", "_slice"]
     before = Window.partitionBy("_source", "mix_epoch").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = dealt(rows.select(key, source, "_tokens")).groupBy(*slice_of).agg(F.sum("_tokens").alias("_sum"))
+    slices = dealt(rows.select("_key", "_from", "_tokens")).groupBy(*slice_of).agg(F.sum("_tokens").alias("_sum"))
     slices = slices.withColumn("_before", F.coalesce(F.sum("_sum").over(before), F.lit(0))).select(*(F.col(c).alias("s" + c) for c in slice_of), "_before")
     stream = dealt(rows)
     same = stream["_source"].eqNullSafe(slices["s_source"]) & (stream["mix_epoch"] == slices["smix_epoch"]) & (stream["_slice"] == slices["s_slice"])
-    within = Window.partitionBy(*slice_of).orderBy("mix_order", key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy(*slice_of).orderBy("mix_order", "_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stream = stream.withColumn("_until", F.sum("_tokens").over(within)).join(slices, same)
     start = F.col("mix_epoch") * F.col("tokens") + F.col("_before") + F.col("_until") - F.col("_tokens")
     block = F.coalesce(F.floor(start / F.nullif(F.col("mix_weight") * float(block_tokens), F.lit(0.0))), F.lit(0))
     whole = F.lit(True) if budget is None else F.col("tokens") == 0
+    kept = (F.col("_row").getField(c).alias(c) for c in docs.columns if c not in ADDED)
     inside = (F.col("mix_epoch") == 0) & whole | (start < F.col("_quota") - 1e-3)
-    return stream.where(inside).select(*(stream[c] for c in docs.columns), "mix_weight", "mix_epoch", block.alias("mix_block"), "mix_order")
+    return stream.where(inside).select(*kept, "mix_weight", "mix_epoch", block.alias("mix_block"), "mix_order")
 
 
 def document_mix(spark, tables_dir: str) -> DataFrame:

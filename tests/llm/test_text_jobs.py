@@ -190,6 +190,9 @@ def test_mix_keeps_texts_without_words_in_the_largest_source(spark):
         ("jan at poczta dot pl", "email:0:20"),
         ("one nine two dot one six eight dot zero dot one", "ip:0:47"),
         ("+44 20 seven nine four six 0958", "phone:0:31"),
+        ("Look at the dot in the middle", ""),
+        ("\u0430lice@mail.org", "email:0:14,email:1:14"),
+        ("call +44 20 7946 0958 one day", "phone:5:21"),
         ("one of two people had three or four", ""),
     ],
 )
@@ -198,6 +201,28 @@ def test_personal_data(text, spans):
     assert personal_data.written(sorted(plain + personal_data.hidden_spans(text, plain))) == spans
 
 
+def test_addresses_between_spaces_of_any_kind(spark):
+    made_up = "ann\u00a0at\u00a0mail\u00a0dot\u00a0org"
+    assert personal_data.find_personal_data(spark.createDataFrame([(1, made_up)], "doc_id bigint, text string")).first().spans == "email:0:19"
+
+
+def test_mix_and_quality_take_tables_with_columns_named_like_their_own(spark, labels):
+    columns = ("tokens", "rows", "quality", "mix_order", "_tokens", "_source")
+    rows = [(i, "some words here", "s", "en", *columns) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string, " + ", ".join(f"{c} string" for c in columns))
+    mixed = source_mix.mix(docs, F.lit(3))
+    assert mixed.columns == [c for c in docs.columns if c != "mix_order"] + list(source_mix.ADDED)
+    assert {(r.tokens, r.rows) for r in mixed.collect()} == {("tokens", "rows")}
+    rated = site_quality.with_site_quality(docs, site_quality.fit(docs, labels))
+    assert rated.columns.count("quality") == 1 and rated.where("quality between 0 and 1").count() == 5
+
+
+def test_mix_says_when_a_limit_cannot_be_kept(spark):
+    sources = spark.createDataFrame([("a", 10), ("b", 20)], "source string, tokens bigint")
+    with pytest.raises(ValueError, match="max_repeats"):
+        source_mix.choose(sources, budget=90.0, max_repeats=1.5)
+
+
 def test_verdicts_and_quality_cover_all_rows(docs, empty, labels):
     crf, weights = line_crf.fit(docs, labels), site_quality.fit(docs, labels)
     verdicts = {r.doc_id: r for r in line_crf.judge_lines(docs, crf).collect()}
