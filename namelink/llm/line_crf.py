@@ -4,12 +4,14 @@ A linear-chain CRF scores each line's style and how lines follow one another; Vi
 decoding marks every line as content or boilerplate.  A document stays if enough of
 its words lie in content lines and it passes two basic checks of length and repetition.
 
-The CRF is fitted on a bounded sample of labelled documents: the lines of a document
-labelled low in quality count as boilerplate, all others as content.
+The CRF is fitted on a bounded sample of labelled documents.  A line counts as boilerplate
+if it stands on many pages of the corpus whose main text differs, or if its document is
+labelled low in quality; all other lines count as content.
 """
 
 from __future__ import annotations
 
+import hashlib
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +26,8 @@ from namelink.llm.word_blocks import cut
 TRAINING_DOCUMENTS = 1500
 TRAINING_LINES = 50
 CONTENT_SHARE = 0.5
+PAGES = 5
+MEASURES = (*STYLE, "first line", "last line")
 SCHEMA = (
     "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
     "n_repeat_words bigint, base_failed boolean, kept boolean, content_share double, content_lines array<boolean>"
@@ -37,25 +41,52 @@ class LineCrf(NamedTuple):
     transition: np.ndarray
 
 
+def measures(lines: pa.ListArray, words: pa.Array | None = None) -> np.ndarray:
+    """One row of ``MEASURES`` for every line of the documents."""
+    at = lines.offsets.to_numpy() - lines.offsets[0].as_py()
+    edges = np.zeros((at[-1], 2))
+    full = np.diff(at) > 0
+    edges[at[:-1][full], 0] = edges[at[1:][full] - 1, 1] = 1
+    return np.hstack((style(lines.flatten(), words), edges))
+
+
+def page_furniture(docs: DataFrame, digests: set[bytes], pages: int = PAGES) -> set[bytes]:
+    """Those of the MD5 digests whose lines stand in at least ``pages`` documents of the corpus.
+
+    Documents with the same longest line count once, so that copies of one document do not
+    turn its text into furniture.  The answer is no larger than the question.
+    """
+    wanted = docs.sparkSession.createDataFrame([(bytearray(d),) for d in digests], "digest binary")
+    lines = F.split(F.col("text").cast("string"), "\n")
+    longest = F.array_max(F.transform(lines, lambda line: F.struct(F.length(line), F.xxhash64(line))))
+    held = docs.select(longest.alias("main"), F.explode(lines).alias("line")).select("main", F.unhex(F.md5("line")).alias("digest"))
+    counts = held.join(F.broadcast(wanted), "digest").groupBy("digest").agg(F.count_distinct("main").alias("n"))
+    return {bytes(r.digest) for r in counts.where(F.col("n") >= pages).collect()}
+
+
 def fit(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> LineCrf:
     """Fit on about ``most`` labelled documents, by gradient ascent on the sequences' likelihood.
 
     Of a training document with over ``TRAINING_LINES`` lines, stretches of that many
-    lines count as sequences of their own.  Without labels of both kinds, every line is content.
+    lines count as sequences of their own.  Without lines of both kinds, every line is content.
     """
     texts, quality = labelled_texts(docs, labels, "quality", most)
-    if len(set(quality.tolist())) < 2:
-        return LineCrf(np.eye(len(STYLE), 2, 1), np.zeros((2, 2)))
     lines = pc.split_pattern(texts, "\n")
-    x, at = style(lines.flatten()), lines.offsets.to_numpy()
-    runs = [(a, min(a + TRAINING_LINES, hi), q) for lo, hi, q in zip(at, at[1:], quality) for a in range(lo, hi, TRAINING_LINES)]
-    longest = max(b - a for a, b, _ in runs)
-    seq, mask, gold = np.zeros((longest, len(runs), len(STYLE))), np.zeros((longest, len(runs), 1)), np.zeros((longest, len(runs), 2))
-    for i, (a, b, q) in enumerate(runs):
-        seq[: b - a, i], mask[: b - a, i], gold[: b - a, i, int(q > 0)] = x[a:b], 1, 1
-    flat = seq.reshape(-1, len(STYLE))
+    at = lines.offsets.to_numpy()
+    digests = [hashlib.md5(line.encode()).digest() if line.strip() else None for line in lines.flatten().to_pylist()]
+    common = page_furniture(docs, set(digests) - {None})
+    content = np.repeat(quality > 0, np.diff(at)) & ~np.fromiter((d in common for d in digests), bool, len(digests))
+    if content.all() or not content.any():
+        return LineCrf(np.eye(len(MEASURES), 2, 1), np.zeros((2, 2)))
+    x = measures(lines)
+    runs = [(a, min(a + TRAINING_LINES, hi)) for lo, hi in zip(at, at[1:]) for a in range(lo, hi, TRAINING_LINES)]
+    longest = max(b - a for a, b in runs)
+    seq, mask, gold = np.zeros((longest, len(runs), len(MEASURES))), np.zeros((longest, len(runs), 1)), np.zeros((longest, len(runs), 2))
+    for i, (a, b) in enumerate(runs):
+        seq[: b - a, i], mask[: b - a, i], gold[: b - a, i] = x[a:b], 1, np.eye(2)[content[a:b].astype(int)]
+    flat = seq.reshape(-1, len(MEASURES))
     pairs = np.einsum("tni,tnj->ij", gold[:-1], gold[1:])
-    w, t = np.zeros((len(STYLE), 2)), np.zeros((2, 2))
+    w, t = np.zeros((len(MEASURES), 2)), np.zeros((2, 2))
     scale_w, scale_t = np.full_like(w, 1e-6), np.full_like(t, 1e-6)
     for _ in range(80):
         marginal, expected = _marginals(seq @ w, t, mask)
@@ -135,7 +166,7 @@ def judge_lines(docs: DataFrame, crf: LineCrf, content_share: float = CONTENT_SH
             begin = words.offsets.to_numpy().astype(np.int64)
             coded = words.flatten().dictionary_encode()
             ids, vocabulary = coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
-            emission = style(flat, words) @ crf.emission
+            emission = measures(lines, words) @ crf.emission
             per_line = np.diff(begin)
             line_id = flat.dictionary_encode().indices.to_numpy()
             chars = np.concatenate(([0], np.cumsum(pc.utf8_length(words.flatten()).to_numpy(), dtype=np.int64)))
