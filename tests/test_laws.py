@@ -278,3 +278,21 @@ def test_blocked_cosine_join_equals_brute_force(spark):
         got = {(r[0], r[1]): r[2] for r in embed.cosine_join(ldf, rdf, **sizes).collect()}
         assert set(got) == set(want)
         assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_vectors_are_not_shuffled_with_every_row(spark):
+    vocab = spark.createDataFrame([("ann", [1.0, 0.0]), ("lee", [0.0, 1.0])], "token string, vector array<double>")
+    names = spark.createDataFrame([(i, "ANN LEE" if i % 3 else "LEE") for i in range(300)], "id bigint, name string")
+    embedded = embed.embed_column(names, "name", vocab, 2)
+    assert "collect_list" not in embedded._jdf.queryExecution().toString()
+    assert {(r.id, tuple(r.vector)) for r in embedded.collect()} == {(i, (1.0, 1.0) if i % 3 else (0.0, 1.0)) for i in range(300)}
+
+
+def test_similarity_joins_do_not_move_the_larger_side(spark):
+    # Made-up vectors for the test.
+    left = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(4)], "obs_manager bigint, vector array<double>")
+    right = spark.createDataFrame([(i, [2.0, float(i)]) for i in range(40)], "record_number bigint, vector array<double>")
+    for join in (embed.cosine_join, embed.cosine_join_lsh):
+        pairs = join(left, right)
+        assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+        assert (0, 0) in {(r[0], r[1]) for r in pairs.collect()}
