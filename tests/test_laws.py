@@ -288,6 +288,17 @@ def test_vectors_are_not_shuffled_with_every_row(spark):
     assert {(r.id, tuple(r.vector)) for r in embedded.collect()} == {(i, (1.0, 1.0) if i % 3 else (0.0, 1.0)) for i in range(300)}
 
 
+def test_a_small_vocabulary_is_held_by_every_task(spark):
+    # Made-up names; one token has no vector.
+    vocab = spark.createDataFrame([("ann", [1.0, 0.0]), ("lee", [0.0, 1.0])], "token string, vector array<double>")
+    names = spark.createDataFrame([(1, "ANN LEE"), (2, "LEE LEE"), (3, "ANN ROE"), (4, None)], "id bigint, name string")
+    held, shuffled = (embed.embed_column(names, "name", vocab, 2, **limit) for limit in ({}, {"broadcast_limit": 0}))
+    assert "Join" not in held._jdf.queryExecution().toString() and "CoGroup" not in held._jdf.queryExecution().toString()
+    want = {(1, (1.0, 1.0), 0), (2, (0.0, 2.0), 0), (3, (0.0, 0.0), 1), (4, (0.0, 0.0), 1)}
+    for embedded in (held, shuffled):
+        assert {(r.id, tuple(r.vector), r.is_empty) for r in embedded.collect()} == want
+
+
 def test_similarity_joins_do_not_move_the_larger_side(spark):
     # Made-up vectors for the test.
     left = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(4)], "obs_manager bigint, vector array<double>")
