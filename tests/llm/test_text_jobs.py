@@ -149,6 +149,19 @@ def test_lines_on_one_template_go_as_by_brute_force(spark):
     assert got <= want and len(got) >= 0.98 * len(want) > 0
 
 
+def test_lines_take_less_than_half_the_space_of_their_text(spark):
+    # Made-up lines of hexadecimal words, all different.
+    words = [F.md5(F.concat_ws("-", "id", F.lit(i))) for i in range(8)]
+    docs = spark.range(20000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *words).alias("text"))
+
+    def used():
+        return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(spark.conf.get("spark.checkpoint.dir")) for f in files)
+
+    before = used()
+    assert line_dedup.repeated_lines(docs).count() == 0
+    assert used() - before < 20000 * 8 * 33 / 2
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 200 + i) for i in range(30)] + [(7, 7)], "a long, b long")
     assert sorted(Counter(r.root for r in components.connected_components(edges).collect()).values()) == [31, 41]
