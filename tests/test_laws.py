@@ -307,3 +307,12 @@ def test_similarity_joins_do_not_move_the_larger_side(spark):
         pairs = join(left, right)
         assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
         assert (0, 0) in {(r[0], r[1]) for r in pairs.collect()}
+
+
+def test_names_are_embedded_where_they_are(spark):
+    # Made-up names.
+    vocab = spark.createDataFrame([("ann", [1.0, 0.0])], "token string, vector array<double>")
+    names = spark.createDataFrame([(1, "ANN"), (2, "ROE")], "id bigint, name string")
+    embedded = embed.embed_column(names, "name", vocab, 2)
+    assert "Exchange" not in embedded._jdf.queryExecution().executedPlan().toString()
+    assert {(r.id, r.is_empty) for r in embedded.collect()} == {(1, 0), (2, 1)}
