@@ -316,3 +316,12 @@ def test_names_are_embedded_where_they_are(spark):
     embedded = embed.embed_column(names, "name", vocab, 2)
     assert "Exchange" not in embedded._jdf.queryExecution().executedPlan().toString()
     assert {(r.id, r.is_empty) for r in embedded.collect()} == {(1, 0), (2, 1)}
+
+
+def test_numbered_rows_are_stored_once_as_a_table(spark):
+    rows = spark.createDataFrame([("a" if i % 3 else None, i) for i in range(50)], "file string, id bigint")
+    numbered = reports.index_within_groups(rows, "file", ["id"], partitions=7)
+    assert numbered.inputFiles()
+    for file in ("a", None):
+        ids = [i for i in range(50) if ("a" if i % 3 else None) == file]
+        assert sorted((r.row_index, r.id) for r in numbered.collect() if r.file == file) == list(enumerate(ids))
