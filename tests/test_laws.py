@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from linkage_rows import rows_of
-from namelink.operators import embed, graph, reports
+from namelink.operators import embed, graph, link, parties, reports
 from namelink.plans import linkage
 from namelink.plans import reports as jobs
 from namelink.plans import vectors
@@ -325,3 +325,16 @@ def test_numbered_rows_are_stored_once_as_a_table(spark):
     for file in ("a", None):
         ids = [i for i in range(50) if ("a" if i % 3 else None) == file]
         assert sorted((r.row_index, r.id) for r in numbered.collect() if r.file == file) == list(enumerate(ids))
+
+
+def test_links_are_made_in_order_without_moving_them(spark, odd):
+    found = parties.extract_parties(linkage.dedup_deeds_per_shard(spark, odd))
+    roster = linkage.parse_roster_names(spark, odd)
+    want = rows_of(linkage.link_scored(spark, odd))
+    for options in ({}, {"range_links": 50}, {"broadcast_limit": 0}):
+        ordered = link.link_parties_in_order(found, roster, **options)
+        got = [(r.source_file, r.obs_manager, r.record_number, r.sellerORowner) for r in ordered.collect()]
+        assert got == sorted(got) and rows_of(ordered) == want
+        if "broadcast_limit" not in options:
+            moved = ordered._jdf.queryExecution().optimizedPlan().toString()
+            assert moved.index("Join") < moved.index("RepartitionByExpression")
