@@ -338,3 +338,12 @@ def test_links_are_made_in_order_without_moving_them(spark, odd):
         if "broadcast_limit" not in options:
             moved = ordered._jdf.queryExecution().optimizedPlan().toString()
             assert moved.index("Join") < moved.index("RepartitionByExpression")
+
+
+def test_shards_are_put_together_before_they_are_linked(spark, small):
+    roster, deeds = tables.read_roster_table(spark, small), tables.read_deeds(spark, small)
+    for limit in ({}, {"broadcast_limit": 0}):
+        links = linkage.link_scored_from(roster, deeds, together="source_file", **limit)
+        assert rows_of(links) == rows_of(linkage.link_scored_from(roster, deeds))
+        plan = links._jdf.queryExecution().optimizedPlan().toString()
+        assert (plan.index("Join") < plan.index("RebalancePartitions")) == (not limit)
