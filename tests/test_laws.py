@@ -9,10 +9,10 @@ from pyspark.sql import Window
 
 from linkage_rows import rows_of
 from namelink.operators import embed, graph, link, parties, reports
-from namelink.plans import linkage
+from namelink.plans import audit, linkage
 from namelink.plans import reports as jobs
 from namelink.plans import vectors
-from namelink.sources import tables
+from namelink.sources import csv, tables
 from namelink.streaming import incremental, upsert
 
 
@@ -347,3 +347,10 @@ def test_shards_are_put_together_before_they_are_linked(spark, small):
         assert rows_of(links) == rows_of(linkage.link_scored_from(roster, deeds))
         plan = links._jdf.queryExecution().optimizedPlan().toString()
         assert (plan.index("Join") < plan.index("RebalancePartitions")) == (not limit)
+
+
+def test_an_audit_reads_the_link_files_once(spark, small):
+    folder = tempfile.mkdtemp(prefix="audit-")
+    csv.write_csv(linkage.link_scored(spark, small), os.path.join(folder, "run"))
+    audited = audit.audit_runs(spark, [os.path.join(folder, "run")], os.path.join(folder, "reports"))
+    assert audited.count() and not any(folder in f for f in audited.inputFiles())
