@@ -10,7 +10,6 @@ how far its path's rate lies from the overall rate.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ from namelink.llm.storage import stored
 from namelink.llm.text_features import STYLE, labelled_texts, style
 
 TRAINING_DOCUMENTS = 4000
+TEXTS_AT_ONCE = 500
 
 
 def fit(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> np.ndarray:
@@ -39,6 +39,12 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> n
     return w
 
 
+def text_evidence(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """Log odds of each text, measured a few at a time: their words take several times the space of the texts."""
+    parts = [style(texts.slice(i, TEXTS_AT_ONCE)) @ weights for i in range(0, len(texts), TEXTS_AT_ONCE)]
+    return np.concatenate(parts) if parts else np.zeros(0)
+
+
 def with_site_quality(docs: DataFrame, weights: np.ndarray, host: str = "source", path: str = "lang") -> DataFrame:
     """``docs`` with ``quality``, the probability that a document is good.
 
@@ -47,9 +53,9 @@ def with_site_quality(docs: DataFrame, weights: np.ndarray, host: str = "source"
     earlier ``quality``, which is replaced.
     """
 
-    @F.pandas_udf("double")
-    def evidence(text: pd.Series) -> pd.Series:
-        return pd.Series(style(pa.array(text, pa.string(), from_pandas=True)) @ weights)
+    @F.arrow_udf("double")
+    def evidence(text: pa.Array) -> pa.Array:
+        return pa.array(text_evidence(text, weights))
 
     good = F.expr("1 / (1 + exp(-_evidence))")
     sites = docs.select(F.col(host).alias("_host"), F.col(path).alias("_path"), evidence("text").alias("_evidence"))

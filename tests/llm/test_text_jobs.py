@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -254,3 +255,12 @@ def test_languages_on_held_out_texts(spark, small, docs, empty):
     got = {r.doc_id: r.lang_pred for r in language_id.identify(docs, language_id.fit(docs)).collect()}
     assert got[0] == got[1] == "und" and got[4] == "en"
     assert language_id.identify(empty, language_id.fit(empty)).count() == 0
+
+
+def test_texts_are_rated_a_few_at_a_time(monkeypatch):
+    texts = pa.array([None if i % 7 == 0 else f"Made-up text {i}! " * (i % 5) for i in range(1203)])
+    weights, sizes = np.arange(8.0), []
+    want = site_quality.style(texts) @ weights
+    monkeypatch.setattr(site_quality, "style", lambda some, whole=site_quality.style: sizes.append(len(some)) or whole(some))
+    assert np.allclose(site_quality.text_evidence(texts, weights), want)
+    assert sum(sizes) == len(texts) and max(sizes) <= site_quality.TEXTS_AT_ONCE
